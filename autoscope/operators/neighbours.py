@@ -4,44 +4,56 @@ Scores: ``dot`` (a . b), ``sum_norm`` (a . b / (|a| + |b|), which favours
 long vectors) and ``cosine``. For each left vector the k best right vectors
 are returned, ties going to the higher right id.
 
-Instead of a cross join, every left row first scores a bounded seed set
-(the ``seeds`` right vectors of largest norm, broadcast; at most ``seeds``
-rows by construction). Its k-th best seed score ``T`` is a lower bound on its
-final k-th score, so only partners that *could* reach ``T`` are candidates:
-
-* ``dot``: ``a . b <= |a||b|``, so ``|b| >= T / |a|``;
-* ``sum_norm``: ``score <= |a||b| / (|a| + |b|)``, increasing in ``|b|``,
-  so ``|b| >= T |a| / (|a| - T)``;
-* ``cosine``: the angle between a and b is at most ``acos(T)``; with the
-  angle ``θ`` of each vector to a fixed pivot direction, the triangle
-  inequality on the sphere gives ``|θ_a - θ_b| <= acos(T)``.
-
-Right vectors are banded by log-norm (or by angle), left rows are expanded
-over the bands they need, and the equi-join on ``(band, salt)`` spreads a
-crowded band over ``salts`` tasks. Candidates are filtered exactly, so the
-result equals the brute-force top-k; the bound only removes pairs that
-cannot be in it. When ``T`` gives no bound (fewer than k seed scores, or
-``T <= 0``) a row falls back to all bands — still exact, just unpruned.
+No cross join of the data is formed. Right vectors are grouped into
+clusters by their dominant dimension, its sign and a log-norm band; each
+cluster is summarised by its per-dimension minimum and maximum and its
+norm range (a table of at most ``2 * dim * bands`` rows, however many
+vectors there are). Then, per left vector:
+
+1. a threshold ``T``: its k-th best score against a bounded seed set (the
+   longest members of every cluster) — the final k-th score can only be
+   higher;
+2. an upper bound of its score against each cluster, from the envelope:
+   ``a . b <= sum_i max(a_i * max_i, a_i * min_i)`` and the norm range;
+3. best first: exact scores against the ``first_clusters`` clusters with
+   the highest bounds raise ``T``; the remaining clusters are scored only
+   where their bound still reaches it.
+
+Cluster members are joined on ``(cluster, salt)`` so a crowded cluster is
+spread over ``salts`` tasks. The bound never drops a true top-k partner, so
+the result equals brute force; it only skips clusters that cannot
+contribute. Vectors are unpacked into scalar columns, so every score is
+plain arithmetic inside whole-stage generated code.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from autoscope.session import materialize, shared_dir
+
 METRICS = ("dot", "sum_norm", "cosine")
-# Relative slack on cut-offs so rounding never drops a partner that ties T.
+# Relative slack on bounds so rounding never prunes a partner that ties T.
 _SLACK = 1e-9
 
 
-def dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
+def _cols(p: str, dim: int) -> list[str]:
+    return [f"{p}{i}" for i in range(dim)]
+
+
+def dot_cols(a: list[str], b: list[str]) -> Column:
+    s = F.lit(0.0)
+    for x, y in zip(a, b):
+        s = s + F.col(x) * F.col(y)
+    return s
 
 
-def norm(a: Column) -> Column:
-    return F.sqrt(F.aggregate(a, F.lit(0.0), lambda acc, x: acc + x * x))
+def norm_cols(a: list[str]) -> Column:
+    s = F.lit(0.0)
+    for x in a:
+        s = s + F.col(x) * F.col(x)
+    return F.sqrt(s)
 
 
 def score(metric: str, d: Column, na: Column, nb: Column) -> Column:
@@ -55,9 +67,59 @@ def score(metric: str, d: Column, na: Column, nb: Column) -> Column:
     raise ValueError(f"unknown metric {metric!r}; use one of {METRICS}")
 
 
-def _prepare(df: DataFrame, id_col: str, vec_col: str, p: str) -> DataFrame:
-    v = F.transform(F.col(vec_col), lambda x: x.cast("double"))
-    return df.select(F.col(id_col).alias(f"{p}id"), v.alias(f"{p}v")).withColumn(f"{p}n", norm(F.col(f"{p}v")))
+def _bound(metric: str, ub_dot: Column, na: Column, n_min: Column, n_max: Column) -> Column:
+    """Upper bound of the score of ``a`` against any member of a cluster."""
+    pos = ub_dot >= 0
+    if metric == "dot":
+        b = ub_dot
+    elif metric == "sum_norm":
+        b = F.when(pos, F.try_divide(ub_dot, na + n_min)).otherwise(F.try_divide(ub_dot, na + n_max))
+    else:
+        b = F.when(pos, F.try_divide(ub_dot, na * n_min)).otherwise(F.try_divide(ub_dot, na * n_max))
+    # An undefined bound (zero norms) never prunes.
+    return F.coalesce(b + F.abs(b) * F.lit(_SLACK) + F.lit(1e-12), F.lit(float("inf")))
+
+
+def _unpack(df: DataFrame, id_col: str, vec_col: str, p: str, dim: int) -> DataFrame:
+    v = F.col(vec_col)
+    d = df.select(F.col(id_col).alias(f"{p}id"), *[v[i].cast("double").alias(f"{p}{i}") for i in range(dim)])
+    return d.withColumn(f"{p}n", norm_cols(_cols(p, dim)))
+
+
+def _cluster_key(p: str, dim: int, bands_per_octave: int) -> Column:
+    """Dominant dimension, its sign and a log2-norm band, as one int."""
+    mags = F.array(*[F.abs(F.col(c)) for c in _cols(p, dim)])
+    pos = F.array_position(mags, F.array_max(mags)).cast("int")  # 1-based
+    vals = F.array(*[F.col(c) for c in _cols(p, dim)])
+    sign = F.when(F.element_at(vals, pos) < 0, F.lit(1)).otherwise(F.lit(0))
+    n = F.col(f"{p}n")
+    band = F.when(n > 0, F.floor(F.log2(n) * bands_per_octave)).otherwise(F.lit(-100000)).cast("int")
+    return ((band * F.lit(2 * dim)) + (pos - 1) * 2 + sign).cast("int")
+
+
+def _indexed(small: DataFrame, order: str) -> DataFrame:
+    """Number the rows of a small, size-bounded table 1..n (one tiny window)."""
+    return small.withColumn("_k", F.row_number().over(Window.orderBy(order)))
+
+
+def _fan_out(rows: DataFrame, small: DataFrame, n: int) -> DataFrame:
+    """Pair every row with each of the ``n`` rows of a bounded, broadcast table.
+
+    An equi-join on an exploded index: the fan-out per row is the table's
+    size, which its construction bounds.
+    """
+    idx = rows.select("*", F.explode(F.sequence(F.lit(1), F.lit(max(n, 1)))).alias("_k"))
+    return idx.join(F.broadcast(small), "_k").drop("_k")
+
+
+def _kth(scored: DataFrame, k: int) -> DataFrame:
+    """Per left row, its k-th best score (null when fewer than k)."""
+    w = Window.partitionBy("a_id").orderBy(F.desc("score"))
+    return (
+        scored.withColumn("_r", F.row_number().over(w))
+        .where(F.col("_r") == k)
+        .select("a_id", F.col("score").alias("_kth"))
+    )
 
 
 def top_k_partners(
@@ -70,117 +132,96 @@ def top_k_partners(
     vec_col: str = "features",
     right_id_col: str | None = None,
     include_self: bool = True,
-    seeds: int = 64,
-    bands_per_octave: int = 16,
-    angle_band: float = 0.005,
+    seeds_per_cluster: int = 2,
+    first_clusters: int = 3,
+    bands_per_octave: int = 4,
     salts: int = 4,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Top-k right partners per left vector: ``id, rank, partner_id, score``.
 
     ``right`` defaults to ``left`` (item-to-item neighbours). With
-    ``include_self=False`` a row is never its own partner (same id).
+    ``include_self=False`` a row is never its own partner (same id). All
+    vectors must have the same length. ``partitions`` (default: the
+    session's shuffle partitions) fixes the parallelism of the fan-out
+    stages: their inputs are small but each row multiplies, so they are
+    repartitioned explicitly rather than left to size-based coalescing.
+    Intermediate tables are written to the session's shared checkpoint
+    folder and read back, which also cuts their lineage.
     """
     if metric not in METRICS:
         raise ValueError(f"unknown metric {metric!r}; use one of {METRICS}")
-    same = right is None
-    right = left if same else right
-    rid = right_id_col or id_col
-    L = _prepare(left, id_col, vec_col, "a_")
-    R = _prepare(right, rid, vec_col, "b_")
     spark = left.sparkSession
-
-    # 1. Seed threshold: k-th best score against the `seeds` longest right vectors.
-    seed_set = (
-        R.orderBy(F.desc("b_n"), F.desc("b_id")).limit(seeds).withColumn("_s", F.monotonically_increasing_id())
-    )
-    seed_set = seed_set.select(
-        F.row_number().over(Window.orderBy("_s")).alias("_sk"), "b_id", "b_v", "b_n"
-    )  # at most `seeds` rows: the window over it is tiny
-    pairs = L.select("a_id", "a_v", "a_n", F.explode(F.sequence(F.lit(1), F.lit(seeds))).alias("_sk")).join(
-        F.broadcast(seed_set), "_sk"
-    )
-    if not include_self:
-        pairs = pairs.where(F.col("a_id") != F.col("b_id"))
-    s = score(metric, dot(F.col("a_v"), F.col("b_v")), F.col("a_n"), F.col("b_n"))
-    thresholds = (
-        pairs.select("a_id", s.alias("s"))
-        .where(F.col("s").isNotNull())
-        .groupBy("a_id")
-        .agg(F.sort_array(F.collect_list("s"), asc=False).alias("ss"))  # <= seeds values per row
-        .select("a_id", F.when(F.size("ss") >= k, F.element_at("ss", k)).alias("t"))
-    )
-    L = L.join(thresholds, "a_id", "left")
-
-    # 2. Band the right side and expand each left row over the bands it needs.
-    if metric == "cosine":
-        pivot = F.lit(_pivot(R))
-
-        def theta(v: Column, n: Column) -> Column:
-            return F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(dot(v, pivot), n))))
-
-        R = R.withColumn("_band", F.coalesce(F.floor(theta(F.col("b_v"), F.col("b_n")) / angle_band), F.lit(-1)).cast("int"))
-        top = int(math.ceil(math.pi / angle_band)) + 1
-        L = L.withColumn("_th", theta(F.col("a_v"), F.col("a_n")))
-        phi = F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("t"))))
-        usable = F.col("t").isNotNull() & (F.col("t") > -1) & F.col("_th").isNotNull()
-        lo = F.when(usable, F.floor((F.col("_th") - phi) / angle_band) - 1).otherwise(F.lit(-1))
-        hi = F.when(usable, F.floor((F.col("_th") + phi) / angle_band) + 1).otherwise(F.lit(top))
-        lo = F.greatest(lo, F.lit(-1)).cast("int")
-        hi = F.least(hi, F.lit(top)).cast("int")
-        cutoff = F.lit(0.0)
-    else:
-        scale = float(bands_per_octave)
-        R = R.withColumn(
-            "_band", F.when(F.col("b_n") > 0, F.floor(F.log2("b_n") * scale)).otherwise(F.lit(None)).cast("int")
-        )
-        stats = R.agg(F.min("_band").alias("lo"), F.max("_band").alias("hi")).first()
-        if stats["hi"] is None:  # every right vector is zero
-            band_lo, band_hi = 0, 0
-        else:
-            band_lo, band_hi = int(stats["lo"]) - 1, int(stats["hi"])
-        R = R.withColumn("_band", F.coalesce("_band", F.lit(band_lo)))
-        t, na = F.col("t"), F.col("a_n")
-        if metric == "dot":
-            cut = F.when(t.isNotNull() & (t > 0) & (na > 0), t / na)
-        else:
-            cut = F.when(t.isNotNull() & (t > 0) & (na > t), t * na / (na - t))
-        cutoff = F.coalesce(cut * F.lit(1 - _SLACK), F.lit(0.0))
-        lo = F.when(cutoff > 0, F.floor(F.log2(cutoff) * scale)).otherwise(F.lit(band_lo))
-        lo = F.greatest(F.least(lo, F.lit(band_hi)), F.lit(band_lo)).cast("int")
-        hi = F.lit(band_hi)
-    L = L.withColumn("_cut", cutoff)
-    expanded = L.select(
-        "a_id", "a_v", "a_n", "t", "_cut",
-        F.explode(F.sequence(lo, hi)).alias("_band"),
-    ).select("*", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
-    R = R.withColumn("_salt", F.pmod(F.xxhash64("b_id"), F.lit(salts)).cast("int"))
-
-    # 3. Exact scores on the candidates, then top-k per left row.
-    cand = expanded.join(R.select("b_id", "b_v", "b_n", "_band", "_salt"), ["_band", "_salt"]).where(
-        F.col("b_n") >= F.col("_cut")
-    )
-    if not include_self:
-        cand = cand.where(F.col("a_id") != F.col("b_id"))
-    sc = score(metric, dot(F.col("a_v"), F.col("b_v")), F.col("a_n"), F.col("b_n"))
-    cand = cand.select("a_id", "t", F.col("b_id"), sc.alias("score")).where(
-        F.col("score").isNotNull() & (F.col("t").isNull() | (F.col("score") >= F.col("t")))
+    right = left if right is None else right
+    rid = right_id_col or id_col
+    first = left.select(F.size(vec_col).alias("d")).first()
+    if first is None:
+        return spark.createDataFrame([], "id bigint, rank int, partner_id bigint, score double")
+    dim = int(first["d"])
+    shared_dir(spark)
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    A, B = _cols("a_", dim), _cols("b_", dim)
+    L = _unpack(left, id_col, vec_col, "a_", dim).repartition(parts, "a_id")
+    R = _unpack(right, rid, vec_col, "b_", dim)
+    R = R.withColumn("_c", _cluster_key("b_", dim, bands_per_octave)).withColumn(
+        "_salt", F.pmod(F.xxhash64("b_id"), F.lit(salts)).cast("int")
     )
+    an = F.col("a_n")
+
+    def scored(pairs: DataFrame) -> DataFrame:
+        if not include_self:
+            pairs = pairs.where(F.col("a_id") != F.col("b_id"))
+        sc = score(metric, dot_cols(A, B), an, F.col("b_n"))
+        return pairs.select("a_id", "b_id", sc.alias("score")).where(F.col("score").isNotNull())
+
+    r_parts = R.select("b_id", *B, "b_n", "_c", "_salt").repartition(parts, "_c", "_salt")
+
+    def members(pairs: DataFrame) -> DataFrame:
+        fan = pairs.select("*", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
+        return fan.repartition(parts, "_c", "_salt").join(r_parts, ["_c", "_salt"])
+
+    # Cluster envelopes: at most 2 * dim * norm bands rows, independent of data size.
+    env = _indexed(
+        R.groupBy("_c").agg(
+            F.min("b_n").alias("n_min"),
+            F.max("b_n").alias("n_max"),
+            *[F.max(c).alias(f"hi{i}") for i, c in enumerate(B)],
+            *[F.min(c).alias(f"lo{i}") for i, c in enumerate(B)],
+        ),
+        "_c",
+    ).persist()
+    n_env = env.count()
+
+    # 1. Seed threshold: k-th best score against the longest members of each cluster.
+    wseed = Window.partitionBy("_c").orderBy(F.desc("b_n"), F.desc("b_id"))
+    seeds = _indexed(
+        R.withColumn("_r", F.row_number().over(wseed)).where(F.col("_r") <= seeds_per_cluster).select("b_id", *B, "b_n"),
+        "b_id",
+    ).persist()
+    n_seeds = seeds.count()  # at most seeds_per_cluster * clusters
+    t0 = _kth(scored(_fan_out(L, seeds, n_seeds)), k).withColumnRenamed("_kth", "t0")
+
+    # 2. Bound of every (row, cluster) pair; best clusters first.
+    ub_dot = F.lit(0.0)
+    for i, a in enumerate(A):
+        ub_dot = ub_dot + F.greatest(F.col(a) * F.col(f"hi{i}"), F.col(a) * F.col(f"lo{i}"))
+    ce = _fan_out(L.join(t0, "a_id", "left"), env, n_env)
+    ce = ce.select("a_id", *A, "a_n", "t0", "_c", _bound(metric, ub_dot, an, F.col("n_min"), F.col("n_max")).alias("ub"))
+    ce = ce.where(F.col("t0").isNull() | (F.col("ub") >= F.col("t0")))
+    wb = Window.partitionBy("a_id").orderBy(F.desc("ub"), F.asc("_c"))
+    ce = materialize(ce.withColumn("_o", F.row_number().over(wb)), "topk_bounds")
+
+    s1 = materialize(scored(members(ce.where(F.col("_o") <= first_clusters))), "topk_first")
+    t1 = _kth(s1, k).withColumnRenamed("_kth", "t1")
+
+    # 3. Remaining clusters, where the bound still reaches the raised threshold.
+    rest = ce.where(F.col("_o") > first_clusters).join(t1, "a_id", "left")
+    t = F.greatest(F.col("t0"), F.col("t1"))
+    rest = rest.where(t.isNull() | (F.col("ub") >= t)).drop("t1")
+    s2 = scored(members(rest))
+    both = s1.unionByName(s2).repartition(parts, "a_id")
     w = Window.partitionBy("a_id").orderBy(F.desc("score"), F.desc("b_id"))
-    ranked = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    ranked = both.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select(
         F.col("a_id").alias("id"), F.col("rank").cast("int"), F.col("b_id").alias("partner_id"), "score"
     )
-
-
-def _pivot(R: DataFrame) -> list[float]:
-    """Mean unit direction of the right vectors (a short list, one value per dimension)."""
-    unit = R.where(F.col("b_n") > 0).select(F.posexplode(F.transform("b_v", lambda x: x / F.col("b_n"))).alias("pos", "x"))
-    rows = unit.groupBy("pos").agg(F.sum("x").alias("x")).collect()
-    if not rows:
-        return [1.0]
-    dim = max(r["pos"] for r in rows) + 1
-    vec = [0.0] * dim
-    for r in rows:
-        vec[r["pos"]] = float(r["x"])
-    n = math.sqrt(sum(x * x for x in vec)) or 1.0
-    return [x / n for x in vec]
