@@ -37,3 +37,17 @@ def test_flagship_histogram_matches_sql(spark, sf001):
     want = duck(sf001).execute(compose("trip_duration_histogram", trips="trips")).fetchall()
     assert_same(got, want)
     assert got.count() == 8
+
+
+@pytest.mark.parametrize("job,sql", CASES)
+def test_job_matches_sql_on_odd_rows(spark, odd, job, sql):
+    got = getattr(P, job)(spark, odd)
+    want = duck(odd).execute(sql_text(sql)).fetchall()
+    assert_same(got, want)
+
+
+def test_trips_match_sql_on_odd_rows(spark, odd):
+    from autoscope.operators.telemetry import trips
+
+    got = trips(P.frames(spark, odd))
+    assert_same(got, duck(odd).execute(sql_text("trips")).fetchall())
