@@ -132,8 +132,8 @@ def top_k_partners(
     vec_col: str = "features",
     right_id_col: str | None = None,
     include_self: bool = True,
-    seeds_per_cluster: int = 2,
-    first_clusters: int = 3,
+    seeds_per_cluster: int = 4,
+    first_clusters: int = 6,
     bands_per_octave: int = 4,
     salts: int = 4,
     partitions: int | None = None,
