@@ -22,6 +22,7 @@ from autoscope.functions.columns import (
     trunc_toward_zero,
 )
 from autoscope.operators.sequence import DEFAULT_BUCKET_MS, with_neighbour
+from autoscope.session import materialize
 
 SIGNAL_TYPES = [
     ("vin", "string"),
@@ -184,6 +185,9 @@ def trips(frames: DataFrame, *, gap_ms: int = TRIP_GAP_MS, bucket_ms: int = DEFA
     kept = f.where(
         F.col("next_m").isNotNull() & (F.col("next_m") != 0) & F.col(FLAG).isNotNull() & (F.col(FLAG) != 0)
     )
+    # The next step reads `kept` twice (rows and bucket edges); a written copy
+    # computes the first step once and cuts its lineage.
+    kept = materialize(kept, "trip_frames")
     kept = with_neighbour(kept, ["vin"], ["ts", MILEAGE, FLAG, "next_m"], ["ts", "next_m"], "_pv", bucket_ms=bucket_ms)
     starts = kept.where(F.col("_pv").isNull() | ((F.col("ts") - F.col("_pv.ts")) > gap_ms)).select(
         "vin",
@@ -261,6 +265,8 @@ def trip_mean_acceleration(frames: DataFrame, *, bucket_ms: int = DEFAULT_BUCKET
     """
     t = flag_trips(frames, bucket_ms=bucket_ms)
     inside = frames_in_intervals(valid_speed(frames).select("vin", "ts", "carSpeed"), t, bucket_ms=bucket_ms)
+    # Read twice by the series step (rows and bucket edges): write the range join once.
+    inside = materialize(inside, "trip_inner_frames")
     acc = acceleration(inside, keys=("vin", "start_ts"), bucket_ms=bucket_ms)
     stats = acc.groupBy("vin", "start_ts").agg(F.count("acc").alias("samples"), F.avg("acc").alias("mean_acc"))
     return t.join(stats, ["vin", "start_ts"], "left").select(
