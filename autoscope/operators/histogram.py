@@ -166,3 +166,44 @@ def column_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         for i, c in enumerate(cols)
     ]
     return row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+
+
+def histograms_fixed_width(spark: SparkSession, df: DataFrame, specs) -> DataFrame:
+    """Several fixed-width histograms from one scan: ``histogram, width, bucket, lo, hi, n``.
+
+    ``specs`` is a list of ``(name, value, keep, lo, stop, widths)`` where
+    ``value`` is a Column and ``keep`` an optional Column filter. Each frame
+    is expanded into one entry per (histogram, width) it feeds, bucketed,
+    and all counts come out of a single partially-aggregated ``groupBy``.
+    """
+    grid_rows, entries = [], []
+    for name, value, keep, lo, stop, widths in specs:
+        for w in widths:
+            edges = arange_edges(lo, stop, w)
+            nb = len(edges) - 1
+            grid_rows += [(name, float(w), k, float(edges[k]), float(edges[k + 1])) for k in range(nb)]
+            v = value.cast("double") if keep is None else F.when(keep, value.cast("double"))
+            entries.append(
+                F.struct(
+                    F.lit(name).alias("h"), F.lit(float(w)).alias("w"), F.lit(float(lo)).alias("lo"),
+                    F.lit(nb).alias("nb"), v.alias("v"),
+                )
+            )
+    grid = spark.createDataFrame(grid_rows, "histogram string, width double, bucket int, lo double, hi double")
+    e = df.select(F.explode(F.array(*entries)).alias("e")).where(F.col("e.v").isNotNull())
+    counts = (
+        e.select(
+            F.col("e.h").alias("histogram"),
+            F.col("e.w").alias("width"),
+            _fixed_bucket(F.col("e.v"), F.col("e.lo"), F.col("e.w"), F.col("e.nb")).alias("bucket"),
+        )
+        .where(F.col("bucket").isNotNull())
+        .groupBy("histogram", "width", "bucket")
+        .count()
+    )
+    # The grid has one row per requested bucket: bounded by the parameters.
+    return (
+        F.broadcast(grid)
+        .join(counts, ["histogram", "width", "bucket"], "left")
+        .select("histogram", "width", "bucket", "lo", "hi", F.coalesce("count", F.lit(0)).cast("bigint").alias("n"))
+    )

@@ -168,6 +168,23 @@ def telemetry_histogram_report(spark: SparkSession, base: str) -> DataFrame:
     """
     f = frames(spark, base)
     t = TM.trips(f).select("minutes", "distance_km")
+    speed_ok = TM.signal_filters()["speed"]
+    # Gear positions as unit-width buckets over edges 0..11: the last bucket holds 10 and 11.
+    gear_spec = (0.0, 12.0, [1.0])
+    signals = H.histograms_fixed_width(
+        spark,
+        f,
+        [
+            ("intake_temp", F.col("intakeTemperatureSize"), None, *INTAKE_HIST),
+            ("fuel", F.col("meterInstantaneousFuelConsumption"), None, *FUEL_HIST),
+            ("speed", F.col("carSpeed"), speed_ok, *SPEED_HIST),
+            ("engine_speed", F.col("engineSpeed"), None, *ENGINE_HIST),
+            ("gear", F.col("gearBox"), None, *gear_spec),
+        ],
+    ).select(
+        "histogram", "width", "bucket", "lo", "hi",
+        F.when(F.col("histogram") == "gear", F.col("bucket").cast("string")).alias("label"), "n",
+    )
 
     def fixed(name, df, col, spec):
         lo, stop, widths = spec
@@ -181,12 +198,8 @@ def telemetry_histogram_report(spark: SparkSession, base: str) -> DataFrame:
         )
 
     parts = [
-        fixed("intake_temp", f, "intakeTemperatureSize", INTAKE_HIST),
-        fixed("fuel", f, "meterInstantaneousFuelConsumption", FUEL_HIST),
-        fixed("speed", f.where(TM.signal_filters()["speed"]), "carSpeed", SPEED_HIST),
+        signals,
         fixed("acceleration", TM.acceleration(f), "acc", ACC_HIST),
-        fixed("engine_speed", f, "engineSpeed", ENGINE_HIST),
-        edged("gear", f, "gearBox", GEAR_EDGES, GEAR_LABELS),
         edged("daily_distance", TM.daily_distance(f), "distance_km", DISTANCE_EDGES, DISTANCE_LABELS),
         edged("trip_distance", t, "distance_km", DISTANCE_EDGES, DISTANCE_LABELS),
         edged("trip_duration", t, "minutes", DURATION_EDGES, DURATION_LABELS),

@@ -189,3 +189,17 @@ def test_flag_trips_close_at_latest_frame(spark):
                                   bucket_ms=100_000).orderBy("start_ts").collect()
     assert [r.samples for r in m] == [0, 1, 0]
     assert m[1].mean_acc == pytest.approx(1.0)
+
+
+def test_report_equals_single_histograms(spark, sf0001):
+    from autoscope.plans import telemetry as P
+
+    rep = P.telemetry_histogram_report(spark, sf0001)
+    got = {(r.histogram, r.width, r.bucket): r.n for r in rep.collect()}
+    for name, job, has_width in [("intake_temp", P.hist_intake_temp, False), ("fuel", P.hist_fuel, True),
+                                 ("speed", P.hist_speed, True), ("engine_speed", P.hist_engine_speed, True),
+                                 ("gear", P.hist_gear, False), ("acceleration", P.hist_acceleration, True),
+                                 ("trip_duration", P.trip_duration_histogram, False)]:
+        for r in job(spark, sf0001).collect():
+            w = r.width if has_width else (10.0 if name == "intake_temp" else (1.0 if name == "gear" else None))
+            assert got[(name, w, r.bucket)] == r.n, (name, r)
