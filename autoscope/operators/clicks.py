@@ -20,27 +20,34 @@ def decode(messages: DataFrame) -> DataFrame:
 
     The trimmed value is either a JSON object with integer ``userId`` and
     ``movieId``, or text containing ``_`` whose first two tokens are
-    non-empty digit strings (further tokens ignored).
+    non-empty digit strings (further tokens ignored). The value is parsed
+    once into staged columns, so the JSON text is read a single time.
     """
-    val = F.trim(F.col("value"))
-    v = J.parse(val)
-    is_obj = v.isNotNull() & J.is_object(v)
-    toks = F.split(val, "_")
+    d = messages.withColumn("_val", F.trim(F.col("value")))
+    # Only text that opens with a brace can be a JSON object; the rest never reaches the parser.
+    d = d.withColumn("_v", F.when(F.col("_val").startswith("{"), J.parse(F.col("_val"))))
+    d = d.withColumn("_obj", F.coalesce(F.col("_v").isNotNull() & J.is_object(F.col("_v")), F.lit(False)))
+    toks = F.split(F.col("_val"), "_")
     t0, t1 = F.get(toks, 0), F.get(toks, 1)
-    digits = t0.rlike(r"^[0-9]+$") & t1.rlike(r"^[0-9]+$")
-    text_ok = val.contains("_") & digits
-    user = F.when(is_obj, _json_int(v, "$.userId")).when(text_ok, t0.try_cast("bigint"))
-    item = F.when(is_obj, _json_int(v, "$.movieId")).when(text_ok, t1.try_cast("bigint"))
+    d = d.withColumn("_t0", t0).withColumn("_t1", t1)
+    digits = F.col("_t0").rlike(r"^[0-9]+$") & F.col("_t1").rlike(r"^[0-9]+$")
+    has_sep = F.col("_val").contains("_")
+    d = d.withColumn(
+        "_u", F.when(F.col("_obj"), _json_int(F.col("_v"), "$.userId")).when(has_sep & digits, F.col("_t0").try_cast("bigint"))
+    ).withColumn(
+        "_i", F.when(F.col("_obj"), _json_int(F.col("_v"), "$.movieId")).when(has_sep & digits, F.col("_t1").try_cast("bigint"))
+    )
     reason = (
-        F.when(F.col("value").isNull() | (val == ""), F.lit("empty"))
-        .when(is_obj & (user.isNull() | item.isNull()), F.lit("json_without_integer_ids"))
-        .when(~is_obj & ~val.contains("_"), F.lit("no_separator"))
-        .when(~is_obj & ~digits, F.lit("non_numeric_ids"))
-        .when(user.isNull() | item.isNull(), F.lit("id_out_of_range"))
+        F.when(F.col("value").isNull() | (F.col("_val") == ""), F.lit("empty"))
+        .when(F.col("_obj") & (F.col("_u").isNull() | F.col("_i").isNull()), F.lit("json_without_integer_ids"))
+        .when(~F.col("_obj") & ~has_sep, F.lit("no_separator"))
+        .when(~F.col("_obj") & ~F.coalesce(digits, F.lit(False)), F.lit("non_numeric_ids"))
+        .when(F.col("_u").isNull() | F.col("_i").isNull(), F.lit("id_out_of_range"))
     )
-    return messages.withColumn("user_id", F.when(reason.isNull(), user)).withColumn(
-        "item_id", F.when(reason.isNull(), item)
-    ).withColumn("reject_reason", reason)
+    d = d.withColumn("reject_reason", reason)
+    return d.withColumn("user_id", F.when(F.col("reject_reason").isNull(), F.col("_u"))).withColumn(
+        "item_id", F.when(F.col("reject_reason").isNull(), F.col("_i"))
+    ).drop("_val", "_v", "_obj", "_t0", "_t1", "_u", "_i")
 
 
 def parse_clicks(messages: DataFrame, dedupe: bool = True) -> DataFrame:

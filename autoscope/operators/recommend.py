@@ -137,22 +137,24 @@ def recommend_unseen(clicks: DataFrame, neighbours: DataFrame, rated: DataFrame)
     ``clicks`` has ``topic, partition, offset, user_id, item_id``;
     ``neighbours`` has ``item_id, rank, neighbour_id``; ``rated`` has
     ``user_id, item_id`` rows. Each click fans out to at most k neighbour
-    rows, which are anti-joined with the rated pairs on ``(user, item)`` —
-    a key that spreads a heavy user over many tasks, unlike shipping whole
-    seen lists. Survivors are gathered back per click (at most k each). An
-    unknown user has seen nothing; an item without neighbours gets ``[]``.
+    rows (one null row when the item has none), which are matched with the
+    rated pairs on ``(user, item)`` — a key that spreads a heavy user over
+    many tasks, unlike shipping whole seen lists. Seen neighbours are nulled
+    and skipped when the at most k survivors are gathered back per click, so
+    every click keeps its row; an unknown user has seen nothing and an item
+    without neighbours gets ``[]``. The clicks are read once.
     """
     key = ["topic", "partition", "offset"]
     fan = clicks.select(*key, "user_id", "item_id").join(
-        neighbours.select("item_id", "rank", "neighbour_id"), "item_id"
+        neighbours.select("item_id", "rank", "neighbour_id"), "item_id", "left"
     )
-    seen = rated.select("user_id", F.col("item_id").alias("neighbour_id"))
-    unseen = fan.join(seen, ["user_id", "neighbour_id"], "left_anti")
-    gathered = unseen.groupBy(*key).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("rank", "neighbour_id"))), lambda s: s["neighbour_id"]).alias(
-            "recs"
-        )
-    )
-    return clicks.select(*key, "user_id", "item_id").join(gathered, key, "left").select(
-        *key, "user_id", "item_id", F.coalesce("recs", F.array().cast("array<bigint>")).alias("recs")
+    seen = rated.select("user_id", F.col("item_id").alias("neighbour_id")).distinct().withColumn("_seen", F.lit(True))
+    marked = fan.join(seen, ["user_id", "neighbour_id"], "left")
+    keep = F.when(F.col("neighbour_id").isNotNull() & F.col("_seen").isNull(), F.struct("rank", "neighbour_id"))
+    gathered = marked.groupBy(*key, "user_id", "item_id").agg(F.collect_list(keep).alias("_r"))
+    return gathered.select(
+        *key,
+        "user_id",
+        "item_id",
+        F.transform(F.array_sort("_r"), lambda s: s["neighbour_id"]).cast("array<bigint>").alias("recs"),
     )
