@@ -168,11 +168,13 @@ def top_k_partners(
     )
     an = F.col("a_n")
 
-    def scored(pairs: DataFrame) -> DataFrame:
+    def scored(pairs: DataFrame, threshold: Column | None = None) -> DataFrame:
         if not include_self:
             pairs = pairs.where(F.col("a_id") != F.col("b_id"))
         sc = score(metric, dot_cols(A, B), an, F.col("b_n"))
-        return pairs.select("a_id", "b_id", sc.alias("score")).where(F.col("score").isNotNull())
+        out = pairs.select("a_id", "b_id", sc.alias("score"), (threshold if threshold is not None else F.lit(None).cast("double")).alias("_t"))
+        # A pair below the row's running k-th score can never enter its top k.
+        return out.where(F.col("score").isNotNull() & (F.col("_t").isNull() | (F.col("score") >= F.col("_t")))).drop("_t")
 
     r_parts = R.select("b_id", *B, "b_n", "_c", "_salt").repartition(parts, "_c", "_salt")
 
@@ -211,15 +213,15 @@ def top_k_partners(
     wb = Window.partitionBy("a_id").orderBy(F.desc("ub"), F.asc("_c"))
     ce = materialize(ce.withColumn("_o", F.row_number().over(wb)), "topk_bounds")
 
-    s1 = materialize(scored(members(ce.where(F.col("_o") <= first_clusters))), "topk_first")
+    s1 = materialize(scored(members(ce.where(F.col("_o") <= first_clusters)), F.col("t0")), "topk_first")
     t1 = _kth(s1, k).withColumnRenamed("_kth", "t1")
 
     # 3. Remaining clusters, where the bound still reaches the raised threshold.
     rest = ce.where(F.col("_o") > first_clusters).join(t1, "a_id", "left")
     t = F.greatest(F.col("t0"), F.col("t1"))
-    rest = rest.where(t.isNull() | (F.col("ub") >= t)).drop("t1")
-    s2 = scored(members(rest))
-    both = s1.unionByName(s2).repartition(parts, "a_id")
+    rest = rest.where(t.isNull() | (F.col("ub") >= t)).withColumn("_tt", t).drop("t1")
+    s2 = scored(members(rest), F.col("_tt"))
+    both = s1.unionByName(s2)
     w = Window.partitionBy("a_id").orderBy(F.desc("score"), F.desc("b_id"))
     ranked = both.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select(
