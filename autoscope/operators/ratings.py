@@ -55,10 +55,9 @@ def top_items(ratings: DataFrame, movies: DataFrame, n: int = 50) -> DataFrame:
     """The ``n`` most-rated items (ties to the smaller id) with titles: ``rank, item_id, n, title``."""
     counts = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
     top = counts.orderBy(F.desc("n"), F.asc("item_id")).limit(n)
-    # Both sides hold at most n rows (item ids are unique in the catalogue).
-    titles = movies.join(F.broadcast(top.select("item_id")), "item_id", "left_semi").select("item_id", "title")
+    # At most n rows: the window without partitioning ranks a bounded set.
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n"), F.asc("item_id"))))
-    return ranked.join(F.broadcast(titles), "item_id", "left").select(
+    return ranked.join(movies.select("item_id", "title"), "item_id", "left").select(
         F.col("rank").cast("int"), "item_id", "n", "title"
     )
 
