@@ -16,7 +16,7 @@ from autoscope.functions.columns import local_date_of_ms, local_text_of_ms
 from autoscope.functions.registry import register_time_functions
 from autoscope.operators import histogram as H
 from autoscope.operators import telemetry as TM
-from autoscope.session import job_dir
+from autoscope.session import job_dir, materialize
 from autoscope.sources.files import read_merged_parquet
 from autoscope.sources.tables import read_table, table_path
 
@@ -167,7 +167,8 @@ def telemetry_histogram_report(spark: SparkSession, base: str) -> DataFrame:
     histograms.
     """
     f = frames(spark, base)
-    t = TM.trips(f).select("minutes", "distance_km")
+    # Read by two histograms: written once (a small table, one row per trip).
+    t = materialize(TM.trips(f).select("minutes", "distance_km"), "report_trips")
     speed_ok = TM.signal_filters()["speed"]
     # Gear positions as unit-width buckets over edges 0..11: the last bucket holds 10 and 11.
     gear_spec = (0.0, 12.0, [1.0])
