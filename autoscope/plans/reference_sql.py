@@ -19,5 +19,15 @@ def sql_text(name: str) -> str:
 
 def compose(outer: str, **inner: str) -> str:
     """``WITH a AS (<sql a>), … <outer sql>`` from file names."""
-    ctes = ",\n".join(f"{alias} AS (\n{sql_text(src)}\n)" for alias, src in inner.items())
-    return f"WITH {ctes}\n{sql_text(outer)}"
+    return with_relations(sql_text(outer), **{alias: sql_text(src) for alias, src in inner.items()})
+
+
+def with_relations(outer_sql: str, **inner_sql: str) -> str:
+    """Statement text ``outer_sql`` with each ``inner_sql`` bound to its alias (nesting allowed)."""
+    ctes = ",\n".join(f"{alias} AS (\n{sql}\n)" for alias, sql in inner_sql.items())
+    return f"WITH {ctes}\n{outer_sql}"
+
+
+def first_seen_sql() -> str:
+    """First-seen shop records over the flattened responses, as one statement."""
+    return compose("poi_first_seen", f="poi_flatten")
