@@ -219,14 +219,18 @@ def cast_signals(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(n).try_cast(t).alias(n) for n, t in TM.SIGNAL_TYPES])
 
 
-def write_trip_table(trip_rows: DataFrame, out: str) -> None:
+def write_trip_table(trip_rows: DataFrame, out: str, salts: int = 4) -> None:
     """Write trips into one folder per UTC+8 day of ``start_ts``.
 
     Dynamic partition overwrite replaces exactly the days present in this
-    run, so re-running a day rewrites that day only.
+    run, so re-running a day rewrites that day only. Rows are spread over
+    ``salts`` writers per day: a day folder gets at most that many files and
+    no day is written by a single task.
     """
+    salt = F.pmod(F.xxhash64("vin", "start_ts"), F.lit(salts))
     (
         trip_rows.withColumn("day", local_date_of_ms("start_ts"))
+        .repartition(F.col("day"), salt)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
