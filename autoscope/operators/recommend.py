@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from autoscope.operators.neighbours import top_k_partners
+from autoscope.session import shared_dir
 
 
 def fit_als(
@@ -28,7 +29,10 @@ def fit_als(
 
     ``regParam`` is passed explicitly (the DataFrame API's default is 0.1).
     Unknown users or items at scoring time are dropped, never scored NaN.
+    Iterations checkpoint to the session's shared checkpoint folder, so a
+    long fit does not rebuild its whole lineage after a lost executor.
     """
+    shared_dir(ratings.sparkSession)
     als = ALS(
         rank=rank,
         maxIter=max_iter,
