@@ -351,3 +351,18 @@ def vehicle_region_enrichment(spark: SparkSession, base: str) -> DataFrame:
         .join(weather, "adcode", "left")
         .select("vin", "lat", "lon", "province", "city", "adcode", "temperature")
     )
+
+
+def vehicle_trip_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Per vehicle: trips, minutes driven, km driven and the longest trip, over the whole trip table.
+
+    A fleet-level roll-up of the trip table (one row per vehicle with at
+    least one trip), partially aggregated before the shuffle.
+    """
+    t = TM.trips(frames(spark, base))
+    return t.groupBy("vin").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("minutes").alias("minutes"),
+        F.sum("distance_km").alias("distance_km"),
+        F.max("distance_km").alias("longest_km"),
+    )
