@@ -25,7 +25,13 @@ def compose(outer: str, **inner: str) -> str:
 def with_relations(outer_sql: str, **inner_sql: str) -> str:
     """Statement text ``outer_sql`` with each ``inner_sql`` bound to its alias (nesting allowed)."""
     ctes = ",\n".join(f"{alias} AS (\n{sql}\n)" for alias, sql in inner_sql.items())
-    return f"WITH {ctes}\n{outer_sql}"
+    lines = outer_sql.strip().splitlines()
+    body = [ln for ln in lines if not ln.lstrip().startswith("--")]
+    text = "\n".join(body).lstrip()
+    if text[:5].upper() == "WITH ":
+        # The outer statement has its own common table expressions: extend its list.
+        return f"WITH {ctes},\n{text[5:]}"
+    return f"WITH {ctes}\n{text}"
 
 
 def first_seen_sql() -> str:
