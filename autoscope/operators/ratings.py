@@ -123,7 +123,9 @@ def random_split(df: DataFrame, weights: dict[str, float], seed: int = 0, col: s
     The same seed on the same input and partitioning gives the same labels.
     """
     total = float(sum(weights.values()))
-    r = F.rand(seed)
+    # Draw once per row: every branch below must compare the same number.
+    df = df.withColumn("_u", F.rand(seed))
+    r = F.col("_u")
     acc = 0.0
     expr = None
     names = list(weights)
@@ -131,7 +133,7 @@ def random_split(df: DataFrame, weights: dict[str, float], seed: int = 0, col: s
         acc += weights[name] / total
         cond = r < F.lit(acc) if i < len(names) - 1 else F.lit(True)
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return df.withColumn(col, expr)
+    return df.withColumn(col, expr).drop("_u")
 
 
 def key_hash_bucket(user, item, buckets: int = 5) -> F.Column:
