@@ -77,8 +77,8 @@ def movies_typed(spark: SparkSession, base: str) -> DataFrame:
 def mean_baseline_report(spark: SparkSession, base: str) -> DataFrame:
     """Error of predicting the training mean on a key-hash hold-out (1 in 5 pairs).
 
-    ``reference_baseline`` is the training variance (no square root), as the
-    original report states it.
+    ``reference_baseline`` is the training variance (mean squared deviation,
+    no square root), the figure the recommendation report compares against.
     """
     r = _ratings(spark, base).withColumn("_test", R.key_hash_bucket("user_id", "item_id", 5) == 0)
     return R.mean_baseline(r, train=~F.col("_test"), test=F.col("_test")).select(

@@ -22,7 +22,7 @@ from autoscope.operators import clicks as C
 from autoscope.operators import recommend as M
 from autoscope.sources.tables import CLICK_MESSAGES
 
-# Intake cap of the original service: records per second per log partition.
+# Intake cap of the click stream: records per second per log partition.
 MAX_RATE_PER_PARTITION = 8000
 BATCH_SECONDS = 5
 
