@@ -14,6 +14,8 @@ MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
 # The sources' local clock is UTC+8.
 LOCAL_OFFSET_HOURS = 8
+# Shape of local time text: date, time, optional milliseconds.
+LOCAL_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,3})?$"
 
 
 def _c(c) -> Column:
@@ -69,7 +71,9 @@ def parse_local_text(text, offset_hours: int = LOCAL_OFFSET_HOURS) -> Column:
     Parsed as TIMESTAMP_NTZ (zone-free) and converted by arithmetic; text
     that does not parse gives null.
     """
-    ntz = F.try_to_timestamp(_c(text), F.lit("yyyy-MM-dd HH:mm:ss[.SSS]")).cast("timestamp_ntz")
+    t = _c(text)
+    # Zone-free parse (no session time zone, so no daylight-saving gaps); text of another shape gives null.
+    ntz = F.when(t.rlike(LOCAL_TEXT_PATTERN), F.to_timestamp_ntz(t, F.lit("yyyy-MM-dd HH:mm:ss[.SSS]")))
     day = F.unix_date(ntz.cast("date")).cast("bigint")
     frac_ms = F.date_format(ntz, "SSS").cast("bigint")
     return (

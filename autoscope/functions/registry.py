@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 # Text timestamps, with or without milliseconds.
 TIME_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSS]"
+# The accepted shape; anything else gives null instead of failing. Parsing is zone-free.
+TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,3})?$"
 
 TIME_PARTS = {
     "getYear": "year",
@@ -28,7 +30,8 @@ def register_time_functions(spark: SparkSession) -> list[str]:
     for name, part in TIME_PARTS.items():
         spark.sql(
             f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(t STRING) RETURNS INT "
-            f"RETURN {part}(try_to_timestamp(t, '{TIME_TEXT_FORMAT}'))"
+            f"RETURN CASE WHEN t RLIKE '{TIME_TEXT_PATTERN}' "
+            f"THEN {part}(to_timestamp_ntz(t, '{TIME_TEXT_FORMAT}')) END"
         )
     return list(TIME_PARTS)
 
