@@ -203,3 +203,17 @@ def test_report_equals_single_histograms(spark, sf0001):
         for r in job(spark, sf0001).collect():
             w = r.width if has_width else (10.0 if name == "intake_temp" else (1.0 if name == "gear" else None))
             assert got[(name, w, r.bucket)] == r.n, (name, r)
+
+
+def test_local_time_ignores_the_session_zone(spark):
+    # 2019-03-09 18:30 UTC is 02:30 on 2019-03-10 at UTC+8, a wall-clock time New York skips.
+    ms = 1552156200123
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        r = TM.local_time(frames(spark, [{"vin": "V1", "ts": ms}])).first()
+        hours = TM.distinct_hours(frames(spark, [{"vin": "V1", "ts": ms, "timestamp": None}])).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert r.local_text == "2019-03-10 02:30:00.123" and r.back_ts == ms
+    assert hours == []
