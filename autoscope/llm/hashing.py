@@ -81,8 +81,8 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def hash_words(texts: Texts, separators: np.ndarray = WHITE_SPACE) -> Words:
-    """The hashes of all words, in order."""
+def hash_words(texts: Texts, separators: np.ndarray = WHITE_SPACE, head: int | None = None) -> Words:
+    """The hashes of all words, in order, or of their first ``head`` bytes."""
     data, offsets = texts
     hashes, places = [], []
     a = 0
@@ -99,6 +99,8 @@ def hash_words(texts: Texts, separators: np.ndarray = WHITE_SPACE) -> Words:
         edges[0] = edges[n] = True
         starts = np.flatnonzero(inside & (edges[:-1] | np.concatenate(([True], ~inside[:-1]))))
         ends = np.flatnonzero(inside & (edges[1:] | np.concatenate((~inside[1:], [True])))) + 1
+        if head:
+            ends = np.minimum(ends, starts + head)
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum(_VALUES[piece] * _powers(_BASE, n), out=sums[1:])
         hashes.append(mix((sums[ends] - sums[starts]) * _powers(_INVERSE, n)[starts]))
