@@ -34,6 +34,8 @@ BAND_ROWS = 6
 MISS = 1e-6
 # Candidates whose estimated similarity is below this share of the threshold are chance.
 SKETCH_SHARE = 0.5
+# 8 MB.
+FILTER_BITS = 1 << 26
 BLOCK_DOCS, BLOCK_SHINGLES = 1024, 1_000_000
 
 
@@ -156,6 +158,21 @@ def _blocks(seed: int, count: Column) -> Column:
     return F.pmod(F.xxhash64("id", F.lit(seed)), count)
 
 
+def _likely(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``docs`` without most rows whose id is not in ``members``, so that their texts are not shuffled.
+
+    Hashed ids are marked in ``FILTER_BITS`` bits, whatever their number, so
+    the table sent to every executor has a fixed size. The more members there
+    are, the more other rows pass; none of the members is left out.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    marks = members.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_marks"))
+    byte = F.conv(F.hex(F.substring("_marks", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    held = docs.withColumn("_bucket", bucket).join(F.broadcast(marks), "_bucket")
+    return held.where(byte.bitwiseAND(F.call_function("shiftleft", F.lit(1), (bit % 8).cast("int"))) != 0).select(docs.columns)
+
+
 def _candidates(classes: DataFrame, similarity: float) -> DataFrame:
     """``id, centre``: star edges of the buckets, without those between unlike sketches."""
     buckets = classes.select("id", F.explode("bands").alias("key"))
@@ -211,7 +228,7 @@ def near_duplicates(
     sizes = members.groupBy("component").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
     )
-    texts = docs.join(members.join(sizes, "component").select("id", "component", "blocks"), "id").dropDuplicates(["id"])
+    texts = _likely(docs, members).join(members.join(sizes, "component").select("id", "component", "blocks"), "id").dropDuplicates(["id"])
     texts = materialize(texts, "cluster_texts")
 
     def linked(rows: DataFrame, *group) -> DataFrame:

@@ -16,9 +16,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: d
 
     ``labels`` has ``doc_id`` and the column ``label``. Ids are chosen before
     any text is read; the chosen ones are bounded by ``per_label``, so they
-    are sent to every executor.
+    are sent to every executor. A frequent label is first thinned out in many
+    tasks.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
+    order = F.xxhash64("doc_id"), F.col("doc_id")
+    part = F.pmod(F.hash("doc_id", F.lit("part")), F.lit(64))
     most = F.lit(per_label) if isinstance(per_label, int) else F.create_map(
         *[F.lit(x) for pair in per_label.items() for x in pair]
     )[F.col(label)]
@@ -26,8 +28,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: d
     chosen = (
         labels.where(F.col(label).isNotNull() & ~held_out())
         .select("doc_id", label)
-        .withColumn("_n", F.row_number().over(order))
+        .withColumn("_n", F.row_number().over(Window.partitionBy(label, part).orderBy(*order)))
         .where(F.col("_n") <= top)
+        .withColumn("_n", F.row_number().over(Window.partitionBy(label).orderBy(*order)))
         .where(F.col("_n") <= most)
         .select("doc_id", F.col(label).alias("label"))
     )
