@@ -18,6 +18,11 @@ LOCAL_OFFSET_HOURS = 8
 LOCAL_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,3})?$"
 
 
+def trim_space(text: Column) -> Column:
+    """``text`` without white space of any kind at its ends."""
+    return F.trim(text, F.lit(" \t\n\x0b\f\r\u00a0\u3000"))
+
+
 def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -102,11 +107,11 @@ def parse_location(text) -> Column:
     Longitude comes first. Exactly two comma-separated decimal numbers are
     accepted.
     """
-    t = F.trim(_c(text))
+    t = trim_space(_c(text))
     ok = t.rlike(r"^\s*[-+]?(\d+\.?\d*|\.\d+)\s*,\s*[-+]?(\d+\.?\d*|\.\d+)\s*$")
     parts = F.split(t, ",")
-    lon = F.trim(F.get(parts, 0)).try_cast("double")
-    lat = F.trim(F.get(parts, 1)).try_cast("double")
+    lon = trim_space(F.get(parts, 0)).try_cast("double")
+    lat = trim_space(F.get(parts, 1)).try_cast("double")
     return F.when(ok & lon.isNotNull() & lat.isNotNull(), F.struct(lon.alias("lon"), lat.alias("lat")))
 
 

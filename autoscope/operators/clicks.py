@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from autoscope.functions import json as J
+from autoscope.functions.columns import trim_space
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 _INT_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -23,7 +24,7 @@ def decode(messages: DataFrame) -> DataFrame:
     non-empty digit strings (further tokens ignored). The value is parsed
     once into staged columns, so the JSON text is read a single time.
     """
-    d = messages.withColumn("_val", F.trim(F.col("value")))
+    d = messages.withColumn("_val", trim_space(F.col("value")))
     # Only text that opens with a brace can be a JSON object; the rest never reaches the parser.
     d = d.withColumn("_v", F.when(F.col("_val").startswith("{"), J.parse(F.col("_val"))))
     d = d.withColumn("_obj", F.coalesce(F.col("_v").isNotNull() & J.is_object(F.col("_v")), F.lit(False)))

@@ -1,125 +1,64 @@
-"""Exact top-k partners of vectors without scoring every pair.
+"""Exact top-k partners of vectors, scored in blocks.
 
 Scores: ``dot`` (a . b), ``sum_norm`` (a . b / (|a| + |b|), which favours
 long vectors) and ``cosine``. For each left vector the k best right vectors
 are returned, ties going to the higher right id.
 
-No cross join of the data is formed. Right vectors are grouped into
-clusters by their dominant dimension, its sign and a log-norm band; each
-cluster is summarised by its per-dimension minimum and maximum and its
-norm range (a table of at most ``2 * dim * bands`` rows, however many
-vectors there are). Then, per left vector:
-
-1. a threshold ``T``: its k-th best score against a bounded seed set (the
-   longest members of every cluster) — the final k-th score can only be
-   higher;
-2. an upper bound of its score against each cluster, from the envelope:
-   ``a . b <= sum_i max(a_i * max_i, a_i * min_i)`` and the norm range;
-3. best first: exact scores against the ``first_clusters`` clusters with
-   the highest bounds raise ``T``; the remaining clusters are scored only
-   where their bound still reaches it.
-
-Cluster members are joined on ``(cluster, salt)`` so a crowded cluster is
-spread over ``salts`` tasks. The bound never drops a true top-k partner, so
-the result equals brute force; it only skips clusters that cannot
-contribute. Vectors are unpacked into scalar columns, so every score is
-plain arithmetic inside whole-stage generated code.
+Both sides are cut into blocks of bounded size. Each pair of blocks is scored
+by one task with array arithmetic and gives only the best k partners per left
+vector, so no table of scored pairs is ever written or sorted; the few
+candidates of all blocks are then ranked. Components are added in their order,
+as a plain sum does, so equal vectors tie exactly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+import math
 
-from autoscope.session import materialize, shared_dir
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 METRICS = ("dot", "sum_norm", "cosine")
-# Relative slack on bounds so rounding never prunes a partner that ties T.
-_SLACK = 1e-9
-
-
-def _cols(p: str, dim: int) -> list[str]:
-    return [f"{p}{i}" for i in range(dim)]
-
-
-def dot_cols(a: list[str], b: list[str]) -> Column:
-    s = F.lit(0.0)
-    for x, y in zip(a, b):
-        s = s + F.col(x) * F.col(y)
-    return s
-
-
-def norm_cols(a: list[str]) -> Column:
-    s = F.lit(0.0)
-    for x in a:
-        s = s + F.col(x) * F.col(x)
-    return F.sqrt(s)
-
-
-def score(metric: str, d: Column, na: Column, nb: Column) -> Column:
-    """Similarity from a dot product and the two norms; null when undefined."""
-    if metric == "dot":
-        return d
-    if metric == "sum_norm":
-        return F.try_divide(d, na + nb)
-    if metric == "cosine":
-        return F.try_divide(d, na * nb)
-    raise ValueError(f"unknown metric {metric!r}; use one of {METRICS}")
-
-
-def _bound(metric: str, ub_dot: Column, na: Column, n_min: Column, n_max: Column) -> Column:
-    """Upper bound of the score of ``a`` against any member of a cluster."""
-    pos = ub_dot >= 0
-    if metric == "dot":
-        b = ub_dot
-    elif metric == "sum_norm":
-        b = F.when(pos, F.try_divide(ub_dot, na + n_min)).otherwise(F.try_divide(ub_dot, na + n_max))
-    else:
-        b = F.when(pos, F.try_divide(ub_dot, na * n_min)).otherwise(F.try_divide(ub_dot, na * n_max))
-    # An undefined bound (zero norms) never prunes.
-    return F.coalesce(b + F.abs(b) * F.lit(_SLACK) + F.lit(1e-12), F.lit(float("inf")))
-
-
-def _unpack(df: DataFrame, id_col: str, vec_col: str, p: str, dim: int) -> DataFrame:
-    v = F.col(vec_col)
-    d = df.select(F.col(id_col).alias(f"{p}id"), *[v[i].cast("double").alias(f"{p}{i}") for i in range(dim)])
-    return d.withColumn(f"{p}n", norm_cols(_cols(p, dim)))
-
-
-def _cluster_key(p: str, dim: int, bands_per_octave: int) -> Column:
-    """Dominant dimension, its sign and a log2-norm band, as one int."""
-    mags = F.array(*[F.abs(F.col(c)) for c in _cols(p, dim)])
-    pos = F.array_position(mags, F.array_max(mags)).cast("int")  # 1-based
-    vals = F.array(*[F.col(c) for c in _cols(p, dim)])
-    sign = F.when(F.element_at(vals, pos) < 0, F.lit(1)).otherwise(F.lit(0))
-    n = F.col(f"{p}n")
-    band = F.when(n > 0, F.floor(F.log2(n) * bands_per_octave)).otherwise(F.lit(-100000)).cast("int")
-    return ((band * F.lit(2 * dim)) + (pos - 1) * 2 + sign).cast("int")
-
-
-def _indexed(small: DataFrame, order: str) -> DataFrame:
-    """Number the rows of a small, size-bounded table 1..n (one tiny window)."""
-    return small.withColumn("_k", F.row_number().over(Window.orderBy(order)))
-
-
-def _fan_out(rows: DataFrame, small: DataFrame, n: int) -> DataFrame:
-    """Pair every row with each of the ``n`` rows of a bounded, broadcast table.
-
-    An equi-join on an exploded index: the fan-out per row is the table's
-    size, which its construction bounds.
-    """
-    idx = rows.select("*", F.explode(F.sequence(F.lit(1), F.lit(max(n, 1)))).alias("_k"))
-    return idx.join(F.broadcast(small), "_k").drop("_k")
-
+# Vectors of one side in a block: two blocks give a score table of 32 MB.
+BLOCK = 2048
+
+
+def _block_scorer(k: int, metric: str, include_self: bool):
+    def best(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        empty = pd.DataFrame({"id": [], "partner_id": [], "score": []}).astype({"id": "int64", "partner_id": "int64"})
+        if left.empty or right.empty:
+            return empty
+        # Higher ids first: a stable sort then settles ties.
+        right = right.sort_values("id", ascending=False)
+        if len({len(v) for side in (left, right) for v in side["vec"]}) > 1:
+            raise ValueError("all vectors must have the same length")
+        a, b = (np.stack(side["vec"].to_numpy()).astype(float) for side in (left, right))
+        scores, na, nb = np.zeros((len(a), len(b))), np.zeros(len(a)), np.zeros(len(b))
+        for i in range(a.shape[1]):
+            scores += a[:, i, None] * b[:, i]
+            na += a[:, i] * a[:, i]
+            nb += b[:, i] * b[:, i]
+        if metric != "dot":
+            na, nb = np.sqrt(na)[:, None], np.sqrt(nb)
+            scale = na + nb if metric == "sum_norm" else na * nb
+            scores = np.divide(scores, scale, out=np.full_like(scores, -np.inf), where=scale != 0)
+        lid, rid = left["id"].to_numpy(), right["id"].to_numpy()
+        if not include_self:
+            scores[lid[:, None] == rid] = -np.inf
+        if len(b) > k:
+            kth = np.partition(scores, len(b) - k, axis=1)[:, len(b) - k, None]
+            row, column = np.nonzero((scores >= kth) & (scores > -np.inf))
+        else:
+            row, column = np.nonzero(scores > -np.inf)
+        order = np.lexsort((column, -scores[row, column], row))
+        row, column = row[order], column[order]
+        rank = np.arange(len(row)) - np.searchsorted(row, row)
+        row, column = row[rank < k], column[rank < k]
+        return pd.DataFrame({"id": lid[row], "partner_id": rid[column], "score": scores[row, column]})
 
-def _kth(scored: DataFrame, k: int) -> DataFrame:
-    """Per left row, its k-th best score (null when fewer than k)."""
-    w = Window.partitionBy("a_id").orderBy(F.desc("score"))
-    return (
-        scored.withColumn("_r", F.row_number().over(w))
-        .where(F.col("_r") == k)
-        .select("a_id", F.col("score").alias("_kth"))
-    )
+    return best
 
 
 def top_k_partners(
@@ -132,98 +71,40 @@ def top_k_partners(
     vec_col: str = "features",
     right_id_col: str | None = None,
     include_self: bool = True,
-    seeds_per_cluster: int = 4,
-    first_clusters: int = 6,
-    bands_per_octave: int = 4,
-    salts: int = 4,
-    partitions: int | None = None,
+    block: int = BLOCK,
 ) -> DataFrame:
     """Top-k right partners per left vector: ``id, rank, partner_id, score``.
 
     ``right`` defaults to ``left`` (item-to-item neighbours). With
-    ``include_self=False`` a row is never its own partner (same id). All
-    vectors must have the same length. ``partitions`` (default: the
-    session's shuffle partitions) fixes the parallelism of the fan-out
-    stages: their inputs are small but each row multiplies, so they are
-    repartitioned explicitly rather than left to size-based coalescing.
-    Intermediate tables are written to the session's shared checkpoint
-    folder and read back, which also cuts their lineage.
+    ``include_self=False`` a row is never its own partner (same id). Vectors
+    of different lengths are an error. A pair without a defined score (two
+    zero norms) is no partner.
     """
     if metric not in METRICS:
         raise ValueError(f"unknown metric {metric!r}; use one of {METRICS}")
-    spark = left.sparkSession
-    right = left if right is None else right
-    rid = right_id_col or id_col
-    first = left.select(F.size(vec_col).alias("d")).first()
-    if first is None:
-        return spark.createDataFrame([], "id bigint, rank int, partner_id bigint, score double")
-    dim = int(first["d"])
-    shared_dir(spark)
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    A, B = _cols("a_", dim), _cols("b_", dim)
-    L = _unpack(left, id_col, vec_col, "a_", dim).repartition(parts, "a_id")
-    R = _unpack(right, rid, vec_col, "b_", dim)
-    R = R.withColumn("_c", _cluster_key("b_", dim, bands_per_octave)).withColumn(
-        "_salt", F.pmod(F.xxhash64("b_id"), F.lit(salts)).cast("int")
+    sides = [(left, id_col), (left if right is None else right, right_id_col or id_col)]
+    a, b = (
+        side.where(F.col(vec_col).isNotNull()).select(
+            F.col(name).cast("long").alias("id"), F.col(vec_col).cast("array<double>").alias("vec")
+        )
+        for side, name in sides
     )
-    an = F.col("a_n")
-
-    def scored(pairs: DataFrame, threshold: Column | None = None) -> DataFrame:
-        if not include_self:
-            pairs = pairs.where(F.col("a_id") != F.col("b_id"))
-        sc = score(metric, dot_cols(A, B), an, F.col("b_n"))
-        out = pairs.select("a_id", "b_id", sc.alias("score"), (threshold if threshold is not None else F.lit(None).cast("double")).alias("_t"))
-        # A pair below the row's running k-th score can never enter its top k.
-        return out.where(F.col("score").isNotNull() & (F.col("_t").isNull() | (F.col("score") >= F.col("_t")))).drop("_t")
-
-    r_parts = R.select("b_id", *B, "b_n", "_c", "_salt").repartition(parts, "_c", "_salt")
-
-    def members(pairs: DataFrame) -> DataFrame:
-        fan = pairs.select("*", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
-        return fan.repartition(parts, "_c", "_salt").join(r_parts, ["_c", "_salt"])
-
-    # Cluster envelopes: at most 2 * dim * norm bands rows, independent of data size.
-    env = _indexed(
-        R.groupBy("_c").agg(
-            F.min("b_n").alias("n_min"),
-            F.max("b_n").alias("n_max"),
-            *[F.max(c).alias(f"hi{i}") for i, c in enumerate(B)],
-            *[F.min(c).alias(f"lo{i}") for i, c in enumerate(B)],
-        ),
-        "_c",
-    ).persist()
-    n_env = env.count()
-
-    # 1. Seed threshold: k-th best score against the longest members of each cluster.
-    wseed = Window.partitionBy("_c").orderBy(F.desc("b_n"), F.desc("b_id"))
-    seeds = _indexed(
-        R.withColumn("_r", F.row_number().over(wseed)).where(F.col("_r") <= seeds_per_cluster).select("b_id", *B, "b_n"),
-        "b_id",
-    ).persist()
-    n_seeds = seeds.count()  # at most seeds_per_cluster * clusters
-    t0 = _kth(scored(_fan_out(L, seeds, n_seeds)), k).withColumnRenamed("_kth", "t0")
-
-    # 2. Bound of every (row, cluster) pair; best clusters first.
-    ub_dot = F.lit(0.0)
-    for i, a in enumerate(A):
-        ub_dot = ub_dot + F.greatest(F.col(a) * F.col(f"hi{i}"), F.col(a) * F.col(f"lo{i}"))
-    ce = _fan_out(L.join(t0, "a_id", "left"), env, n_env)
-    ce = ce.select("a_id", *A, "a_n", "t0", "_c", _bound(metric, ub_dot, an, F.col("n_min"), F.col("n_max")).alias("ub"))
-    ce = ce.where(F.col("t0").isNull() | (F.col("ub") >= F.col("t0")))
-    wb = Window.partitionBy("a_id").orderBy(F.desc("ub"), F.asc("_c"))
-    ce = materialize(ce.withColumn("_o", F.row_number().over(wb)), "topk_bounds")
-
-    s1 = materialize(scored(members(ce.where(F.col("_o") <= first_clusters)), F.col("t0")), "topk_first")
-    t1 = _kth(s1, k).withColumnRenamed("_kth", "t1")
-
-    # 3. Remaining clusters, where the bound still reaches the raised threshold.
-    rest = ce.where(F.col("_o") > first_clusters).join(t1, "a_id", "left")
-    t = F.greatest(F.col("t0"), F.col("t1"))
-    rest = rest.where(t.isNull() | (F.col("ub") >= t)).withColumn("_tt", t).drop("t1")
-    s2 = scored(members(rest), F.col("_tt"))
-    both = s1.unionByName(s2)
-    w = Window.partitionBy("a_id").orderBy(F.desc("score"), F.desc("b_id"))
-    ranked = both.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select(
-        F.col("a_id").alias("id"), F.col("rank").cast("int"), F.col("b_id").alias("partner_id"), "score"
+    blocks = [max(1, math.ceil(side.count() / block)) for side in (a, b)]
+
+    def spread(side: DataFrame, own: int) -> DataFrame:
+        """Each vector in its own block of this side, for every block of the other."""
+        other = F.explode(F.sequence(F.lit(0), F.lit(blocks[1 - own] - 1)))
+        names = ["a", "b"]
+        return side.withColumn(names[own], F.pmod(F.xxhash64("id"), F.lit(blocks[own])).cast("int")).withColumn(
+            names[1 - own], other
+        )
+
+    scored = (
+        spread(a, 0)
+        .groupBy("a", "b")
+        .cogroup(spread(b, 1).groupBy("a", "b"))
+        .applyInPandas(_block_scorer(k, metric, include_self), "id long, partner_id long, score double")
     )
+    order = Window.partitionBy("id").orderBy(F.desc("score"), F.desc("partner_id"))
+    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("id", F.col("rank").cast("int"), "partner_id", "score")

@@ -16,6 +16,8 @@ from autoscope.sources.tables import read_table
 
 # Record splitters by firmware version prefix: a regular-expression delimiter each.
 VERSION_SPLITTERS = {"1.": r"[,{}]", "2.": r"[,:{}]", "3.": r"[\s,{}:\"]+"}
+# For cells of other versions, or without one.
+DEFAULT_SPLITTER = r"[\s,{}:\"]+"
 
 
 def seen_list_entries(ratings: DataFrame) -> DataFrame:
@@ -68,9 +70,10 @@ def split_records_by_version(spark: SparkSession, base: str) -> DataFrame:
     """Tokens of each stored cell, split by the rule of its firmware version.
 
     The version is the ``fw`` field of the cell's JSON; deleted cells (null
-    DATA) and cells without a known version yield no tokens.
+    DATA) yield no tokens, and cells of other or no version are split by the
+    default rule.
     """
     cells = read_table(spark, base, "vehicle_cells").where(F.col("DATA").isNotNull())
     cells = cells.withColumn("fw", F.get_json_object("DATA", "$.fw"))
-    out = expand_by_version(cells, "fw", "DATA", VERSION_SPLITTERS)
+    out = expand_by_version(cells, "fw", "DATA", VERSION_SPLITTERS, DEFAULT_SPLITTER)
     return out.select("DATE", "VIN", "CARTYPE", "version", "fw", "pos", "token")

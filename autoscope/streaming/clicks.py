@@ -1,8 +1,8 @@
 """Click stream -> unseen-neighbour recommendations, delivered once.
 
 The stream reads the message log with a declared schema from the earliest
-message, drops re-delivered copies with watermark-bounded state, and hands
-each micro-batch to ``foreachBatch``. There the look-up lists are read
+message and hands each micro-batch to ``foreachBatch``. There copies of
+messages handled before are dropped, the look-up lists are read
 afresh (so republished lists apply from the next batch without a restart),
 clicks are decoded, rejects go to a quarantine, and results are written to
 a folder named by the batch id. A retried batch overwrites its own folder
@@ -80,24 +80,36 @@ def start_recommendation_stream(
     checkpoint: str,
     *,
     available_now: bool = False,
-    dedupe_delay: str = "24 hours",
 ) -> StreamingQuery:
     """Start the recommendation stream.
 
     ``lookups(spark)`` returns ``(neighbours, rated)`` as of now; it is called
-    once per micro-batch. Copies of a message are recognised within
-    ``dedupe_delay`` of the log time (state is bounded by the watermark).
+    once per micro-batch. However late a message or a copy of one arrives, it
+    counts once: the keys of handled messages are kept beside the checkpoint,
+    in a folder for each batch, and looked up by offset range.
     """
-    deduped = messages.withWatermark("timestamp", dedupe_delay).dropDuplicatesWithinWatermark(C.MESSAGE_KEY)
+    handled = f"{checkpoint.rstrip('/')}-handled"
+    keys = messages.select(*C.MESSAGE_KEY)
+    nothing = messages.sparkSession.createDataFrame([], keys.schema)
+    # A batch that never runs: the folder can be read from the start.
+    nothing.write.mode("overwrite").parquet(f"{handled}/batch_id=-1")
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        neighbours, rated = lookups(spark)
-        recs, rejects = recommend_batch(batch, neighbours, rated)
-        recs.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-        rejects.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-
-    w = deduped.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+        span = batch.agg(F.min("offset"), F.max("offset")).first()
+        # A batch that is run again must not see its own earlier attempt.
+        earlier = spark.read.schema("topic string, partition int, offset long, batch_id long").parquet(handled)
+        earlier = earlier.where((F.col("batch_id") != batch_id) & F.col("offset").between(span[0], span[1]))
+        fresh = batch.dropDuplicates(C.MESSAGE_KEY).join(earlier, C.MESSAGE_KEY, "left_anti").persist()
+        try:
+            recs, rejects = recommend_batch(fresh, *lookups(spark))
+            recs.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+            rejects.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+            fresh.select(*C.MESSAGE_KEY).write.mode("overwrite").parquet(f"{handled}/batch_id={batch_id}")
+        finally:
+            fresh.unpersist()
+
+    w = messages.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=f"{BATCH_SECONDS} seconds")
     return w.start()
 

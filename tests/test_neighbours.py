@@ -55,7 +55,7 @@ def vectors(seed, n=120, dim=6):
 def test_top_k_equals_brute_force(spark, metric, include_self):
     ids, vecs = vectors(7)
     df = spark.createDataFrame(list(zip(ids, vecs)), "item_id bigint, features array<double>")
-    got = top_k_partners(df, k=5, metric=metric, include_self=include_self, seeds_per_cluster=1, first_clusters=2, salts=3, partitions=5).collect()
+    got = top_k_partners(df, k=5, metric=metric, include_self=include_self, block=50).collect()
     want = brute(ids, vecs, 5, metric, include_self)
     got_map = {}
     for r in got:
@@ -72,7 +72,7 @@ def test_two_sided_dot(spark):
     iids, ivecs = vectors(4, n=90)
     users = spark.createDataFrame(list(zip(uids, uvecs)), "user_id bigint, features array<double>")
     items = spark.createDataFrame(list(zip(iids, ivecs)), "item_id bigint, features array<double>")
-    got = top_k_partners(users, items, k=5, metric="dot", id_col="user_id", right_id_col="item_id", seeds_per_cluster=1).collect()
+    got = top_k_partners(users, items, k=5, metric="dot", id_col="user_id", right_id_col="item_id", block=16).collect()
     want = brute(uids, uvecs, 5, "dot", right_ids=iids, right_vecs=ivecs)
     got_map = {}
     for r in got:
@@ -91,3 +91,17 @@ def test_worked_example(spark):
     assert [r["score"] for r in s] == pytest.approx([0.8, 0.5, 0.5, 0.0])
     c = top_k_partners(df, k=5, metric="cosine").where("id = 1").orderBy("rank").collect()
     assert [r["partner_id"] for r in c] == [4, 1, 2, 3]
+
+
+def test_long_vectors_and_mixed_lengths(spark):
+    rng = np.random.default_rng(1)
+    vecs = [list(map(float, v)) for v in rng.normal(size=(60, 20))]
+    df = spark.createDataFrame(list(enumerate(vecs)), "item_id bigint, features array<double>")
+    got = {}
+    for r in top_k_partners(df, k=5, metric="dot", block=25).orderBy("id", "rank").collect():
+        got.setdefault(r["id"], []).append(r["partner_id"])
+    want = brute(range(60), vecs, 5, "dot")
+    assert got == {i: [j for _, j in want[i]] for i in range(60)}
+    mixed = spark.createDataFrame([(1, [1.0]), (2, [1.0, 2.0])], "item_id bigint, features array<double>")
+    with pytest.raises(Exception, match="same length"):
+        top_k_partners(mixed).collect()
