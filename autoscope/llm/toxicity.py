@@ -99,7 +99,7 @@ def _swaps(features: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray, flo
 
 
 def fit(
-    texts: Iterator[str], toxic: list[int], *, sparsity: float = 0.002, fairness: float = 10.0, steps: int = 200, rate: float = 0.1
+    texts: Iterator[str], toxic: list[int], *, sparsity: float = 0.002, fairness: float = 2.0, steps: int = 200, rate: float = 0.1
 ) -> ToxicityModel:
     """A model from labelled texts by accelerated proximal gradient steps.
 
@@ -120,6 +120,8 @@ def fit(
     times = np.concatenate([x for _, x in found])[some].astype(np.float64)
     column = column[some].astype(np.int32)
     swaps = [(number[c][number[c] >= 0], d[number[c] >= 0], n) for c, d, n in _swaps(features)]
+    # The weights of all swaps add up to one, so that steps of one size suit any number of them.
+    swapped = sum(n for *_, n in swaps)
     share = np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1))
     # The last weight is the bias; only the others are kept small.
     small = np.append(np.full(len(used), sparsity), 0.0)
@@ -130,7 +132,7 @@ def fit(
         error = (1 / (1 + np.exp(-np.clip(logits, -30, 30))) - y) * share
         slope = np.append(np.bincount(column, error[row] * times, len(used)), error.sum())
         for c, d, n in swaps:
-            slope[c] += 2 * fairness * n * (d @ ahead[c]) * d / max(len(c), 1)
+            slope[c] += 2 * fairness * n / swapped * (d @ ahead[c]) * d / max(len(c), 1)
         moved = ahead - rate * slope
         new = np.sign(moved) * np.maximum(np.abs(moved) - rate * small, 0)
         following = (1 + np.sqrt(1 + 4 * momentum**2)) / 2
