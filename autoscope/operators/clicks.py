@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from autoscope.functions import json as J
@@ -60,6 +60,27 @@ def parse_clicks(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     )
 
 
+def hourly_counts(clicks: DataFrame) -> DataFrame:
+    """Clicks per full hour of ``event_time``, item and user."""
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / 3600) * 3600)
+    return clicks.groupBy(hour.alias("hour"), "item_id", "user_id").agg(F.count(F.lit(1)).alias("clicks"))
+
+
+def hourly_trends(counts: DataFrame, movies: DataFrame, n: int = 50) -> DataFrame:
+    """The ``n`` most clicked items of every hour with titles; ties go to the smaller id.
+
+    ``counts`` may hold several rows for an hour, item and user, as a stream
+    leaves them.
+    """
+    per_user = counts.groupBy("hour", "item_id", "user_id").agg(F.sum("clicks").alias("clicks"))
+    items = per_user.groupBy("hour", "item_id").agg(F.sum("clicks").alias("clicks"), F.count("user_id").alias("users"))
+    order = Window.partitionBy("hour").orderBy(F.desc("clicks"), "item_id")
+    top = items.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= n)
+    return top.join(movies.select("item_id", "title"), "item_id", "left").select(
+        "hour", "rank", "item_id", "title", "clicks", "users"
+    )
+
+
 def rejected_clicks(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Rejected messages with their offsets and reason (the quarantine)."""
     m = messages.dropDuplicates(MESSAGE_KEY) if dedupe else messages

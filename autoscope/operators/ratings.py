@@ -42,7 +42,7 @@ def headline_counts(ratings: DataFrame, frames: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("user_id"),
         F.lit(None).cast("bigint").alias("item_id"),
         "vin",
-    )
+    ).distinct()  # one row per vehicle, before the distinct counts multiply the rows
     return r.unionByName(t).agg(
         F.count("one").alias("ratings"),
         F.count_distinct("user_id").alias("users"),

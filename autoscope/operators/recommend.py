@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from autoscope.operators.neighbours import top_k_partners
@@ -135,6 +135,38 @@ def neighbour_lists(neighbours: DataFrame) -> DataFrame:
     )
 
 
+def hit_report(train: DataFrame, test: DataFrame, neighbours: DataFrame, k: int = 5) -> DataFrame:
+    """``users, model_hits, popular_hits``: users whose recommendation list holds an item they rate later.
+
+    Users count if they have rows in ``train`` and ``test``, which share no
+    (user, item) pair. The model list is the neighbours of the item a user
+    rated last; the popular list is the ``k`` most-rated items. Items that the
+    user has rated in ``train`` are left out of both.
+    """
+    pair = ["user_id", "item_id"]
+    later = test.select(*pair).distinct()
+    trials = train.groupBy("user_id").agg(F.max(F.struct("rated_at", "item_id"))["item_id"].alias("clicked"))
+    trials = trials.join(later.select("user_id").distinct(), "user_id", "left_semi")
+    near = neighbours.select(F.col("item_id").alias("clicked"), F.col("neighbour_id").alias("item_id"))
+    # A pair of the test rows is never one of the training rows, so a match is an unseen item.
+    model = trials.join(near, "clicked").join(later, pair, "left_semi").select("user_id").distinct()
+
+    # One row per item of the catalogue: ranking it in one task is a bounded piece of work.
+    order = Window.orderBy(F.desc("n"), "item_id")
+    places = train.groupBy("item_id").agg(F.count(F.lit(1)).alias("n")).select("item_id", F.row_number().over(order).alias("place"))
+    seen = train.select(*pair).distinct().withColumn("seen", F.lit(1)).unionByName(later.withColumn("seen", F.lit(0)))
+    # An item is on the popular list if fewer than k unseen ones stand above it.
+    above = F.sum("seen").over(Window.partitionBy("user_id").orderBy("place"))
+    placed = seen.join(places, "item_id").withColumn("unseen_above", F.col("place") - 1 - above)
+    popular = placed.where((F.col("seen") == 0) & (F.col("unseen_above") < k)).select("user_id").distinct()
+
+    marks = trials.select("user_id").join(model.withColumn("m", F.lit(1)), "user_id", "left")
+    marks = marks.join(popular.withColumn("p", F.lit(1)), "user_id", "left")
+    return marks.agg(
+        F.count("user_id").alias("users"), F.count("m").alias("model_hits"), F.count("p").alias("popular_hits")
+    )
+
+
 def recommend_unseen(clicks: DataFrame, neighbours: DataFrame, rated: DataFrame) -> DataFrame:
     """For each click, the clicked item's neighbours the user has not rated, in rank order.
 

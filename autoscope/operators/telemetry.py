@@ -44,6 +44,8 @@ SIGNAL_TYPES = [
 SPEED_LIMIT = 250.0
 # Gap between driving frames that separates two trips (ms).
 TRIP_GAP_MS = 300_000
+# Time buckets that a range join expands together.
+BUCKETS_PER_SPAN = 144
 # Plausible longitudinal acceleration (m/s^2).
 ACC_MIN, ACC_MAX = -8.0, 5.0
 
@@ -234,22 +236,28 @@ def frames_in_intervals(
 
     Intervals are expanded over the time buckets they span and joined on
     ``(vin, bucket)``, then filtered exactly; a hot vehicle is spread over its
-    buckets instead of pairing every frame with every interval. Returns the
-    frame columns plus ``start_ts, end_ts``.
+    buckets instead of pairing every frame with every interval. Only spans of
+    buckets in which the vehicle has frames are expanded, so one frame with a
+    wrong, far-off time doesn't blow an interval up. Returns the frame columns
+    plus ``start_ts, end_ts``.
     """
     b = "_rj_bucket"
-    iv = intervals.where(F.col("end_ts") > F.col("start_ts") + 1).select(
-        "vin",
-        "start_ts",
-        "end_ts",
-        F.explode(
-            F.sequence(
-                F.floor(F.col("start_ts") / bucket_ms).cast("bigint"),
-                F.floor(F.col("end_ts") / bucket_ms).cast("bigint"),
-            )
-        ).alias(b),
-    )
-    fr = frames.where(F.col("ts").isNotNull()).withColumn(b, F.floor(F.col("ts") / bucket_ms).cast("bigint"))
+
+    def bucket(ms):
+        return F.floor(F.col(ms) / bucket_ms).cast("bigint")
+
+    def span(of):
+        return F.floor(of / BUCKETS_PER_SPAN).cast("bigint")
+
+    fr = frames.where(F.col("ts").isNotNull()).withColumn(b, bucket("ts"))
+    held = fr.groupBy("vin").agg(F.collect_set(span(F.col(b))).alias("_held"))
+    first, last = bucket("start_ts"), bucket("end_ts")
+    inside = F.filter("_held", lambda s: (s >= span(first)) & (s <= span(last)))
+    iv = intervals.where(F.col("end_ts") > F.col("start_ts") + 1).join(held, "vin")
+    iv = iv.select("vin", "start_ts", "end_ts", F.explode(inside).alias("_span"))
+    opens = F.col("_span") * BUCKETS_PER_SPAN
+    steps = F.sequence(F.greatest(first, opens), F.least(last, opens + (BUCKETS_PER_SPAN - 1)))
+    iv = iv.select("vin", "start_ts", "end_ts", F.explode(steps).alias(b))
     return (
         fr.join(iv, ["vin", b])
         .where((F.col("ts") > F.col("start_ts")) & (F.col("ts") < F.col("end_ts")))
@@ -257,13 +265,17 @@ def frames_in_intervals(
     )
 
 
-def trip_mean_acceleration(frames: DataFrame, *, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
-    """Mean acceleration over the valid speed frames strictly inside each flag trip.
+def trip_mean_acceleration(
+    frames: DataFrame, trip_table: DataFrame | None = None, *, bucket_ms: int = DEFAULT_BUCKET_MS
+) -> DataFrame:
+    """Mean acceleration over the valid speed frames strictly inside each trip (flag trips by default).
 
     The series restarts per trip, so each trip's first inner frame gives no
     value. ``samples`` counts kept values; ``mean_acc`` is null when none.
     """
-    t = flag_trips(frames, bucket_ms=bucket_ms)
+    t = flag_trips(frames, bucket_ms=bucket_ms) if trip_table is None else trip_table
+    # Read twice, for the frames inside and for the result: one small row per trip.
+    t = materialize(t.select("vin", "start_ts", "end_ts"), "trip_bounds")
     inside = frames_in_intervals(valid_speed(frames).select("vin", "ts", "carSpeed"), t, bucket_ms=bucket_ms)
     # Read twice by the series step (rows and bucket edges): write the range join once.
     inside = materialize(inside, "trip_inner_frames")
@@ -324,6 +336,78 @@ def vehicle_daily_summary(frames: DataFrame, trip_table: DataFrame | None = None
     )
 
 
+def hourly_activity(laid_out: DataFrame) -> DataFrame:
+    """Frames, distinct vehicles and mean valid speed per ``year, month, day, hour``."""
+    parts = [F.col(p).cast("int").alias(p) for p in ("year", "month", "day", "hour")]
+    speed = F.when(signal_filters()["speed"], F.col("carSpeed"))
+    # One row per vehicle and hour first: no count of distinct ids over raw frames.
+    per_vehicle = laid_out.groupBy(*parts, "vin").agg(
+        F.count(F.lit(1)).alias("frames"), F.sum(speed).alias("total"), F.count(speed).alias("n")
+    )
+    return per_vehicle.groupBy("year", "month", "day", "hour").agg(
+        F.sum("frames").alias("frames"),
+        F.count("vin").alias("vehicles"),
+        F.try_divide(F.sum("total"), F.sum("n")).alias("mean_speed"),
+    )
+
+
+def vehicle_state(frames: DataFrame) -> DataFrame:
+    """The last known value of every signal of each vehicle, over frames in any order.
+
+    A signal's value is that of the latest frame which reports it (the largest
+    of several at the same time), so late and repeated frames change nothing
+    that is newer. Position is taken from one frame. Every column is a
+    maximum, which makes this fit for batches and streams alike.
+    """
+
+    def last(valid: Column, *columns: str) -> Column:
+        return F.max(F.when(F.col("ts").isNotNull() & valid, F.struct("ts", *columns)))
+
+    states = [last(F.col("lat").isNotNull() & F.col("lon").isNotNull(), "lat", "lon").alias("_position")]
+    signals = [(n, t) for n, t in SIGNAL_TYPES if n not in ("vin", "ts", "timestamp", "lat", "lon")]
+    for name, _ in signals:
+        valid = signal_filters()["speed"] if name == "carSpeed" else is_finite(name)
+        states.append(last(valid, name).alias(name))
+    return frames.groupBy("vin").agg(F.max("ts").alias("last_ts"), *states).select(
+        "vin", "last_ts", "_position.lat", "_position.lon", *[F.col(n)[n].alias(n) for n, _ in signals]
+    )
+
+
+def daily_metrics(frames: DataFrame) -> DataFrame:
+    """Every value of the nine daily metrics of one day's frames: ``metric, value``.
+
+    The frames are taken for themselves: no trip or acceleration reaches
+    into another day.
+    """
+    filters = signal_filters()
+    plain = {
+        "temperature": ("intake", "intakeTemperatureSize"),
+        "fuelConsume": ("fuel", "meterInstantaneousFuelConsumption"),
+        "speed": ("speed", "carSpeed"),
+        "engineSpeed": ("engine", "engineSpeed"),
+        "gearBox": ("gear", "gearBox"),
+    }
+    values = F.array(*[
+        F.when(filters[f], F.struct(F.lit(metric).alias("metric"), F.col(c).cast("double").alias("value")))
+        for metric, (f, c) in plain.items()
+    ])
+    signals = frames.select(F.explode(F.filter(values, lambda v: v.isNotNull())).alias("v")).select("v.*")
+
+    def named(metric: str, rows: DataFrame, column: str) -> DataFrame:
+        return rows.select(F.lit(metric).alias("metric"), F.col(column).alias("value"))
+
+    driven = frames.where(F.col(MILEAGE).isNotNull()).groupBy("vin").agg(
+        ((F.max(MILEAGE) - F.min(MILEAGE)) / F.lit(1000.0)).alias("km")
+    )
+    cut = materialize(trips(frames).select("distance_km", "minutes"), "day_trips")
+    return (
+        signals.unionByName(named("accelerate", acceleration(frames), "acc"))
+        .unionByName(named("driveDisPerDay", driven, "km"))
+        .unionByName(named("driveDisPerTrip", cut, "distance_km"))
+        .unionByName(named("driveTimePerTrip", cut, "minutes"))
+    )
+
+
 def first_vehicles(frames: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` smallest distinct vehicle ids (a top-k report)."""
     return frames.select("vin").distinct().orderBy("vin").limit(n)

@@ -9,7 +9,8 @@ from autoscope.operators import clicks as C
 from autoscope.operators import ratings as R
 from autoscope.operators import recommend as M
 from autoscope.session import job_dir, shared_dir
-from autoscope.sources.tables import read_table
+from autoscope.sources.files import read_separated_text
+from autoscope.sources.tables import MOVIES, RATERS, RATINGS, read_table
 
 # Model settings: the offline neighbour job and the accuracy study.
 NEIGHBOUR_MODEL = dict(rank=10, max_iter=2, reg=0.01)
@@ -152,8 +153,45 @@ def model_neighbours(spark: SparkSession, base: str) -> DataFrame:
     return M.item_neighbours(factors, 5, "sum_norm")
 
 
-def click_message_parse(spark: SparkSession, base: str) -> DataFrame:
-    return C.parse_clicks(read_table(spark, base, "click_messages"))
+def click_message_parse(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
+    """Accepted clicks; rejected messages are written to ``quarantine`` with their offsets and reasons."""
+    messages = read_table(spark, base, "click_messages")
+    C.rejected_clicks(messages).write.mode("overwrite").parquet(quarantine or job_dir(spark, "rejected_clicks"))
+    return C.parse_clicks(messages)
+
+
+def neighbour_hit_report(spark: SparkSession, base: str) -> DataFrame:
+    """Do model recommendations name items that users go on to rate, more often than popular items do?
+
+    A fifth of the rated pairs, chosen by key, is held out. Every user with
+    pairs on both sides is one trial: the neighbours of the item rated last are
+    set against the five most-rated items, both without items already rated.
+    """
+    shared_dir(spark)
+    r = _ratings(spark, base).withColumn("_test", R.key_hash_bucket("user_id", "item_id", 5) == 0)
+    train = r.where(~F.col("_test")).drop("_test")
+    neighbours = M.item_neighbours(M.item_factors(M.fit_als(train, **NEIGHBOUR_MODEL)), 5, "sum_norm")
+    return M.hit_report(train, r.where("_test").drop("_test"), neighbours)
+
+
+def import_rating_files(
+    spark: SparkSession, ratings_path: str, raters_path: str, movies_path: str, out: str | None = None
+) -> DataFrame:
+    """Read ``::``-separated rating, user and movie files into typed tables under ``out``.
+
+    Returns every rating with its rater and movie; their columns are null
+    where the files don't know the user or item.
+    """
+    out = out or job_dir(spark, "rating_files")
+    read_separated_text(spark, ratings_path, RATINGS).write.mode("overwrite").parquet(f"{out}/ratings")
+    raters = read_separated_text(spark, raters_path, RATERS)
+    raters = raters.withColumn("zip", F.when(F.col("zip") != "", F.col("zip")))
+    raters.write.mode("overwrite").parquet(f"{out}/raters")
+    R.movies_typed(read_separated_text(spark, movies_path, MOVIES)).write.mode("overwrite").parquet(f"{out}/movies")
+    ratings, raters, movies = (spark.read.parquet(f"{out}/{t}") for t in ("ratings", "raters", "movies"))
+    return ratings.join(raters, "user_id", "left").join(movies, "item_id", "left").select(
+        *ratings.columns, "gender", "age", "occupation", "zip", "title", "genre_list"
+    )
 
 
 def click_recommend_with_model(spark: SparkSession, base: str) -> DataFrame:

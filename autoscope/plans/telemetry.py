@@ -18,7 +18,7 @@ from autoscope.operators import histogram as H
 from autoscope.operators import telemetry as TM
 from autoscope.session import job_dir, materialize
 from autoscope.sources.files import read_merged_parquet
-from autoscope.sources.tables import read_table, table_path
+from autoscope.sources.tables import TELEMETRY, read_table, table_path
 
 # Histogram settings of the telemetry dashboard: (start, stop, widths).
 INTAKE_HIST = (0.0, 80.0, [10.0])
@@ -36,6 +36,7 @@ DISTANCE_LABELS = ["0-0.5km", "0.5-1km", "1-2km", "2-5km", "5-10km", "10-20km",
 DURATION_EDGES = [0, 1, 5, 10, 30, 60, 120, 300, 3000]
 DURATION_LABELS = ["0-1min", "1-5min", "5-10min", "10-30min", "30-60min", "60-120min", "120-300min", ">300min"]
 
+HOUR_PARTS = ["year", "month", "day", "hour"]
 ENGINE_SIGNALS = ["engineSpeed", "meterInstantaneousFuelConsumption", "intakeTemperatureSize"]
 
 
@@ -75,6 +76,12 @@ def trip_mean_acceleration(spark: SparkSession, base: str) -> DataFrame:
     return TM.trip_mean_acceleration(frames(spark, base))
 
 
+def trip_mean_acceleration_by_odometer_trips(spark: SparkSession, base: str) -> DataFrame:
+    """Mean acceleration inside the trips of the trip table, to set beside that of the flag trips."""
+    f = frames(spark, base)
+    return TM.trip_mean_acceleration(f, TM.trips(cast_signals(f)))
+
+
 def first_vehicles_profile(spark: SparkSession, base: str) -> DataFrame:
     return TM.first_vehicles_profile(frames(spark, base))
 
@@ -247,7 +254,7 @@ def trip_table_daily(spark: SparkSession, base: str, out: str | None = None) ->
     return spark.read.parquet(out).select(*cols)
 
 
-def signal_extracts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def signal_extracts(spark: SparkSession, base: str, out: str | None = None, salts: int = 4) -> DataFrame:
     """Per-signal extracts, one output folder per metric and UTC+8 day.
 
     Each metric is written with its own columns under ``metric=<name>/day=<d>``;
@@ -269,6 +276,8 @@ def signal_extracts(spark: SparkSession, base: str, out: str | None = None) -> D
         (
             f.where(pred)
             .select(*columns[metric], local_date_of_ms("ts").alias("day"))
+            # A bounded number of writers, and so of files, per day.
+            .repartition("day", F.pmod(F.xxhash64("vin", "ts"), F.lit(salts)))
             .sortWithinPartitions("day", "vin", "ts")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -281,31 +290,78 @@ def signal_extracts(spark: SparkSession, base: str, out: str | None = None) -> D
     )
 
 
-def telemetry_hourly_layout(spark: SparkSession, base: str, out: str | None = None, salts: int = 8) -> DataFrame:
-    """Rewrite telemetry partitioned by year, month, day and hour (UTC+8).
+def with_hour_parts(spark: SparkSession, f: DataFrame) -> DataFrame:
+    """Frames with the ``year, month, day, hour`` of ``timestamp`` on a UTC+8 clock.
 
     Time parts come from the registered SQL functions ``getYear``,
     ``getMonth``, ``getDay`` and ``getHour`` applied to the UTC+8 text of
-    ``timestamp``. Rows are spread over ``salts`` writers per hour so one busy
-    hour never lands in a single task; each hour folder gets at most
-    ``salts`` files from this step.
+    ``timestamp``.
     """
-    out = out or job_dir(spark, "hourly_layout")
     register_time_functions(spark)
-    f = frames(spark, base)
     text = F.when(F.col("timestamp").isNotNull(), local_text_of_ms(F.floor(F.unix_micros("timestamp") / 1000)))
-    parts = ["year", "month", "day", "hour"]
-    laid = f.select(
+    return f.select(
         "*",
         F.call_function("getYear", text).alias("year"),
         F.call_function("getMonth", text).alias("month"),
         F.call_function("getDay", text).alias("day"),
         F.call_function("getHour", text).alias("hour"),
     )
+
+
+def write_hourly_layout(spark: SparkSession, f: DataFrame, out: str, salts: int = 8) -> DataFrame:
+    """Write frames partitioned by year, month, day and hour (UTC+8) and read them back.
+
+    Rows are spread over ``salts`` writers per hour so one busy hour never
+    lands in a single task; each hour folder gets at most ``salts`` files.
+    """
     salt = F.pmod(F.xxhash64("vin", "ts", "carSpeed", "lat"), F.lit(salts))
-    laid.repartition(*[F.col(p) for p in parts], salt).write.mode("overwrite").partitionBy(*parts).parquet(out)
-    back = spark.read.parquet(out)
-    return back.groupBy(*[F.col(p).cast("int").alias(p) for p in parts]).agg(F.count(F.lit(1)).alias("n"))
+    laid = with_hour_parts(spark, f).repartition(*[F.col(p) for p in HOUR_PARTS], salt)
+    laid.write.mode("overwrite").partitionBy(*HOUR_PARTS).parquet(out)
+    return spark.read.parquet(out)
+
+
+def telemetry_hourly_layout(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Rewrite telemetry into hour folders; returns the frames in each."""
+    back = write_hourly_layout(spark, frames(spark, base), out or job_dir(spark, "hourly_layout"))
+    return back.groupBy(*[F.col(p).cast("int").alias(p) for p in HOUR_PARTS]).agg(F.count(F.lit(1)).alias("n"))
+
+
+def vehicle_hourly_activity(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Frames, vehicles and mean speed per hour, read from the hour folders and checked against the raw frames.
+
+    An hour whose figures differ between the two is an error.
+    """
+    f = frames(spark, base)
+    back = write_hourly_layout(spark, f, out or job_dir(spark, "hourly_layout"))
+    stored = materialize(TM.hourly_activity(back), "hourly_activity")
+    raw = TM.hourly_activity(with_hour_parts(spark, f))
+    both = stored.withColumn("side", F.lit(1)).unionByName(raw.withColumn("side", F.lit(-1)))
+
+    def gap(of):
+        return F.abs(F.sum(of * F.col("side")))
+
+    # Means of floating-point speeds depend on the order of their sums.
+    off = gap(F.col("frames")) + gap(F.col("vehicles")) + gap(F.coalesce("mean_speed", F.lit(-1e6))) > 1e-6
+    differing = both.groupBy(*HOUR_PARTS).agg(off.alias("off")).where("off").limit(10).collect()
+    if differing:
+        raise RuntimeError(f"hour folders differ from the raw frames, first in {differing}")
+    return stored
+
+
+def daily_batch(spark: SparkSession, days: dict[str, str], out: str) -> DataFrame:
+    """The daily metrics of each day's folder, written one output per day and metric.
+
+    ``days`` maps a date to the plain folder with that day's frames. Days are
+    processed one by one, as they are when each new day arrives; a day that is
+    run again replaces its old outputs. Returns the number of values and their
+    mean (NaN left out) per day and metric.
+    """
+    for day, folder in days.items():
+        values = TM.daily_metrics(cast_signals(spark.read.schema(TELEMETRY).parquet(folder)))
+        values.write.mode("overwrite").partitionBy("metric").parquet(f"{out}/day={day}")
+    written = spark.read.schema("value double, day date, metric string").parquet(out)
+    value = F.when(~F.isnan("value"), F.col("value"))
+    return written.groupBy("day", "metric").agg(F.count("value").alias("n"), F.avg(value).alias("mean"))
 
 
 def telemetry_csv_export(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

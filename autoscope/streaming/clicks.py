@@ -1,4 +1,4 @@
-"""Click stream -> unseen-neighbour recommendations, delivered once.
+"""Click stream -> unseen-neighbour recommendations and hourly counts, each message handled once.
 
 The stream reads the message log with a declared schema from the earliest
 message and hands each micro-batch to ``foreachBatch``. There copies of
@@ -72,21 +72,15 @@ def recommend_batch(
     return recs, C.rejected_clicks(messages)
 
 
-def start_recommendation_stream(
-    messages: DataFrame,
-    lookups: Callable[[SparkSession], tuple[DataFrame, DataFrame]],
-    out: str,
-    quarantine: str,
-    checkpoint: str,
-    *,
-    available_now: bool = False,
+def start_handling_once(
+    messages: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, *, available_now: bool = False
 ) -> StreamingQuery:
-    """Start the recommendation stream.
+    """Call ``handle(new_messages, batch_id)`` for each micro-batch, with every message in one batch only.
 
-    ``lookups(spark)`` returns ``(neighbours, rated)`` as of now; it is called
-    once per micro-batch. However late a message or a copy of one arrives, it
-    counts once: the keys of handled messages are kept beside the checkpoint,
-    in a folder for each batch, and looked up by offset range.
+    However late a message or a copy of one arrives, it counts once: the keys
+    of handled messages are kept beside the checkpoint, in a folder for each
+    batch, and looked up by offset range. A batch may be handled again after
+    a failure, so ``handle`` must overwrite what it wrote under the same id.
     """
     handled = f"{checkpoint.rstrip('/')}-handled"
     keys = messages.select(*C.MESSAGE_KEY)
@@ -102,9 +96,7 @@ def start_recommendation_stream(
         earlier = earlier.where((F.col("batch_id") != batch_id) & F.col("offset").between(span[0], span[1]))
         fresh = batch.dropDuplicates(C.MESSAGE_KEY).join(earlier, C.MESSAGE_KEY, "left_anti").persist()
         try:
-            recs, rejects = recommend_batch(fresh, *lookups(spark))
-            recs.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-            rejects.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+            handle(fresh, batch_id)
             fresh.select(*C.MESSAGE_KEY).write.mode("overwrite").parquet(f"{handled}/batch_id={batch_id}")
         finally:
             fresh.unpersist()
@@ -114,6 +106,40 @@ def start_recommendation_stream(
     return w.start()
 
 
+def start_recommendation_stream(
+    messages: DataFrame,
+    lookups: Callable[[SparkSession], tuple[DataFrame, DataFrame]],
+    out: str,
+    quarantine: str,
+    checkpoint: str,
+    *,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Start the recommendation stream.
+
+    ``lookups(spark)`` returns ``(neighbours, rated)`` as of now; it is called
+    once per micro-batch.
+    """
+
+    def recommend(fresh: DataFrame, batch_id: int) -> None:
+        recs, rejects = recommend_batch(fresh, *lookups(fresh.sparkSession))
+        recs.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        rejects.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+
+    return start_handling_once(messages, recommend, checkpoint, available_now=available_now)
+
+
+def start_hourly_counts(
+    messages: DataFrame, out: str, checkpoint: str, *, available_now: bool = False
+) -> StreamingQuery:
+    """Keep click counts per hour, item and user under ``out``; ``C.hourly_trends`` ranks them."""
+
+    def count(fresh: DataFrame, batch_id: int) -> None:
+        C.hourly_counts(C.parse_clicks(fresh, dedupe=False)).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    return start_handling_once(messages, count, checkpoint, available_now=available_now)
+
+
 def publish_messages(recs: DataFrame) -> DataFrame:
     """Keyless JSON messages ``{"userId": …, "items": […]}`` for an output topic."""
     return recs.select(

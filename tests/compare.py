@@ -27,10 +27,19 @@ def normalise(rows, places=6):
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
 
+def _close(a, b, places):
+    """Equal but for numbers that lie on two sides of a rounding boundary."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, places) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) < 1.5 * 10**-places
+    return a == b
+
+
 def assert_same(spark_df, duck_rows, places=6, columns=None):
     cols = columns or spark_df.columns
     got = normalise([tuple(r[c] for c in cols) for r in spark_df.collect()], places)
     want = normalise(duck_rows, places)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"first difference: {g} != {w}"
+        assert g == w or _close(g, w, places), f"first difference: {g} != {w}"

@@ -1,5 +1,7 @@
 """Reading one day of a partitioned layout."""
 
+from pyspark.sql import functions as F
+
 from autoscope.sources.files import read_day_partition
 
 
@@ -11,3 +13,50 @@ def test_a_day_is_read_without_opening_others(spark, tmp_path):
     (root / "day=2026-05-02" / "part-broken.parquet").write_bytes(b"no parquet")
     got = read_day_partition(spark, str(root), "2026-05-01")
     assert got.count() == 3 and str(got.first()["day"]) == "2026-05-01"
+
+
+def test_separated_text_keeps_quotes(spark, tmp_path):
+    from autoscope.plans.ratings import import_rating_files
+
+    # Made up for the test: titles that open with a quote or hold commas.
+    (tmp_path / "m").write_text('7::"Quoted, (1999)::Drama||Comedy\n8::Plain\\ (2000)::\n', encoding="utf-8")
+    (tmp_path / "u").write_text("1::F::25::3::\n")
+    (tmp_path / "r").write_text("1::7::5.0::100\n2::8::3.0::200\n1::9::1.0::300\n")
+    got = import_rating_files(spark, *(str(tmp_path / n) for n in "rum"), out=str(tmp_path / "out"))
+    rows = {r.item_id: r for r in got.collect()}
+    assert rows[7].title == '"Quoted, (1999)' and rows[7].genre_list == ["Drama", "Comedy"]
+    assert rows[7].gender == "F" and rows[7].zip is None
+    assert rows[8].title == "Plain\\ (2000)" and rows[8].genre_list == [] and rows[8].gender is None
+    assert rows[9].title is None and rows[9].genre_list is None
+
+
+def test_a_missing_area_list_is_saved_for_the_next_run(spark, sf001, tmp_path):
+    from autoscope.operators.poi import suggested_codes
+    from autoscope.plans.poi import load_area_codes
+    from autoscope.sources.tables import read_table
+
+    pages = read_table(spark, sf001, "poi_pages")
+    want = sorted(r.adcode for r in suggested_codes(pages).collect())
+    for name in ("codes.parquet", "codes.txt"):
+        for source in (pages, pages.limit(0)):
+            got = load_area_codes(spark, str(tmp_path / name), source)
+            assert sorted(r.adcode for r in got.collect()) == want != []
+
+
+def test_database_reads_are_split_evenly(spark):
+    from autoscope.sources.files import append_jdbc, read_class_ids, read_jdbc_partitioned
+
+    url, driver = "jdbc:derby:memory:even_reads;create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    # Made up for the test: nearly all values lie close together, and one is missing.
+    rows = [(f"s{i}", 30 + i / 100, i % 2 == 0) for i in range(400)] + [("far", -80.0, True), ("none", None, True)]
+    shops = spark.createDataFrame(rows, "id string, lat double, dealer boolean")
+    shops.write.mode("overwrite").jdbc(url, "PLACES", properties=driver)
+    read = read_jdbc_partitioned(spark, url, "PLACES", "lat", 4, driver)
+    sizes = [r["count"] for r in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 200 and sum(sizes) == len(rows)
+    ids = read_class_ids(spark, url, "PLACES", "dealer", False, properties=driver)
+    assert ids.count() == 200
+    # The star marks a filter that the database applies.
+    assert "*Not(EqualTo(dealer,true))" in ids._jdf.queryExecution().toString()
+    append_jdbc(shops.where("id = 'far'"), url, "PLACES", driver)
+    assert read_jdbc_partitioned(spark, url, "PLACES", "lat", 4, driver).count() == len(rows) + 1

@@ -217,3 +217,45 @@ def test_local_time_ignores_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert r.local_text == "2019-03-10 02:30:00.123" and r.back_ts == ms
     assert hours == []
+
+
+def test_far_off_time_does_not_widen_a_range_join(spark):
+    # Made up for the test: one time in microseconds instead of milliseconds.
+    rows = [{"vin": "V", "ts": BASE_MS + 1000 * i, "carSpeed": 10.0} for i in range(5)]
+    rows.append({"vin": "V", "ts": BASE_MS * 1000, "carSpeed": 10.0})
+    trip = spark.createDataFrame([("V", BASE_MS, BASE_MS * 1000)], "vin string, start_ts long, end_ts long")
+    assert TM.frames_in_intervals(frames(spark, rows), trip).count() == 4
+
+
+def test_rejected_clicks_are_kept(spark, sf0001, tmp_path):
+    from autoscope.operators.clicks import rejected_clicks
+    from autoscope.plans.ratings import click_message_parse
+    from autoscope.sources.tables import read_table
+
+    click_message_parse(spark, sf0001, str(tmp_path / "rejected"))
+    kept = spark.read.parquet(str(tmp_path / "rejected"))
+    assert kept.count() == rejected_clicks(read_table(spark, sf0001, "click_messages")).count() > 0
+
+
+def test_hit_report_equals_lists_made_by_hand(spark, sf0001):
+    import collections
+
+    from autoscope.operators.ratings import key_hash_bucket
+    from autoscope.operators.recommend import hit_report
+    from autoscope.sources.tables import read_table
+
+    r = read_table(spark, sf0001, "ratings").withColumn("t", key_hash_bucket("user_id", "item_id", 5) == 0)
+    near = spark.createDataFrame([(i, i + d) for i in range(5000) for d in range(5)], "item_id long, neighbour_id long")
+    got = hit_report(r.where("not t"), r.where("t"), near).first()
+    rows = r.collect()
+    counts = collections.Counter(x.item_id for x in rows if not x.t)
+    popular = sorted(counts, key=lambda i: (-counts[i], i))
+    seen, later, last = collections.defaultdict(set), collections.defaultdict(set), {}
+    for x in rows:
+        (later if x.t else seen)[x.user_id].add(x.item_id)
+        if not x.t:
+            last[x.user_id] = max(last.get(x.user_id, (0, 0)), (x.rated_at, x.item_id))
+    trials = seen.keys() & later.keys()
+    lists = {u: [i for i in popular if i not in seen[u]][:5] for u in trials}
+    model = sum(bool({last[u][1] + d for d in range(5)} & later[u]) for u in trials)
+    assert tuple(got) == (len(trials), model, sum(bool(set(lists[u]) & later[u]) for u in trials))
