@@ -259,3 +259,15 @@ def test_hit_report_equals_lists_made_by_hand(spark, sf0001):
     lists = {u: [i for i in popular if i not in seen[u]][:5] for u in trials}
     model = sum(bool({last[u][1] + d for d in range(5)} & later[u]) for u in trials)
     assert tuple(got) == (len(trials), model, sum(bool(set(lists[u]) & later[u]) for u in trials))
+
+
+def test_cells_of_any_version_are_split(spark, tmp_path):
+    from autoscope.plans.keyed import split_records_by_version
+    from autoscope.sources.tables import VEHICLE_CELLS
+
+    # Made up for the test: a version without a rule of its own, a cell without a version, a deleted cell.
+    cells = ['{"fw":"4.2","a":7}', '{"a":8}', None]
+    rows = [("20260501", f"V{i}", "T", data, 1) for i, data in enumerate(cells)]
+    spark.createDataFrame(rows, VEHICLE_CELLS).write.parquet(str(tmp_path / "vehicle_cells.parquet"))
+    tokens = {(r.VIN, r.token) for r in split_records_by_version(spark, str(tmp_path)).collect()}
+    assert {("V0", "7"), ("V1", "8")} <= tokens and not any(vin == "V2" for vin, _ in tokens)

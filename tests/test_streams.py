@@ -36,3 +36,22 @@ def test_late_files_copies_and_restart(spark, sf0001, tmp_path):
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
     keys = spark.read.parquet(held).select(*C.MESSAGE_KEY)
     assert keys.count() == keys.distinct().count() == C.rejected_clicks(messages).count()
+
+
+def test_vehicle_state_over_late_files_and_a_restart(spark, sf0001, tmp_path):
+    from autoscope.operators.telemetry import vehicle_state
+    from autoscope.sources.tables import TELEMETRY
+    from autoscope.streaming import vehicles as V
+
+    frames = read_table(spark, sf0001, "telemetry")
+    middle = frames.approxQuantile("ts", [0.5], 0.01)[0]
+    states, mark = str(tmp_path / "states"), str(tmp_path / "mark")
+    # The newer half comes first; the older one, and the newer again, after a restart.
+    for arriving in (["new"], ["old", "again"]):
+        for name in arriving:
+            part = frames.where(f"ts < {middle} or ts is null" if name == "old" else f"ts >= {middle}")
+            part.write.parquet(str(tmp_path / "log" / name))
+        stream = spark.readStream.schema(TELEMETRY).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/log/*")
+        V.start_state_stream(stream, states, mark, available_now=True).awaitTermination()
+    got = V.current_states(spark.read.parquet(states))
+    assert sorted(map(str, got.collect())) == sorted(map(str, vehicle_state(frames).collect()))
