@@ -16,6 +16,7 @@ from autoscope.functions.columns import local_date_of_ms, local_text_of_ms
 from autoscope.functions.registry import register_time_functions
 from autoscope.operators import histogram as H
 from autoscope.operators import telemetry as TM
+from autoscope.operators.nearest import nearest_place
 from autoscope.session import job_dir, materialize
 from autoscope.sources.files import read_merged_parquet
 from autoscope.sources.tables import TELEMETRY, read_table, table_path
@@ -409,6 +410,15 @@ def vehicle_region_enrichment(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def nearest_dealer_per_vehicle(spark: SparkSession, base: str) -> DataFrame:
+    """The stored dealer that is nearest to each located vehicle's mean position, and how far it is."""
+    located = TM.gps_centroid(frames(spark, base)).select("vin", "lat", "lon").where("lat IS NOT NULL AND lon IS NOT NULL")
+    # Read on every level of the search: one small row per vehicle.
+    located = materialize(located, "vehicle_positions")
+    dealers = read_table(spark, base, "shops").where("is4S").select("id", "lat", "lon")
+    return nearest_place(located, dealers, "vin").withColumnRenamed("place_id", "dealer_id")
+
+
 def vehicle_trip_totals(spark: SparkSession, base: str) -> DataFrame:
     """Per vehicle: trips, minutes driven, km driven and the longest trip, over the whole trip table.
 
