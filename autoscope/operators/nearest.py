@@ -16,9 +16,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from autoscope.session import materialize
+
 EARTH_RADIUS_KM = 6371.0
-# Each cube is cut into 8 along every axis on the next level; the finest are 400 m wide.
-CUT_BITS, LEVELS = 3, 5
+# Each cube is cut into 16 along every axis on the next level; the finest are 3 km wide.
+CUT_BITS, LEVELS = 4, 3
 AXES = ("x", "y", "z")
 # Far above rounding errors of distances on the unit sphere, and 6 mm on the ground.
 SLACK = 1e-9
@@ -74,6 +76,8 @@ def nearest_place(points: DataFrame, places: DataFrame, key: str) -> DataFrame:
         .agg(F.min("id").alias("place_id"))
         .withColumns(dict(zip(AXES, numbers)))
     )
+    # Read on every level.
+    sited = materialize(sited, "places")
     at = [c.alias(f"p{a}") for a, c in zip(AXES, _on_sphere(F.col("lat"), F.col("lon")))]
     whole = [F.lit(0).cast("long").alias(a) for a in AXES]
     found = points.where("lat IS NOT NULL AND lon IS NOT NULL").select(key, *at, *whole)
