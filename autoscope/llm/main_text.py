@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -31,7 +32,8 @@ MARKUP = re.compile(
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.S | re.I,
 )
-NAMES = re.compile(r"\b(?:class|id|role|hidden|style)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
+ATTRIBUTE = re.compile(r"([^\s=\"'>/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 # Elements that don't end a block of text.
 INLINE = set(
@@ -47,16 +49,24 @@ SCOPE = set("html body table ul ol dl div article section main aside nav header
 
 #: Evidence for content (positive) or boilerplate (negative) from the name of an element.
 ELEMENT_COST = {"article": 6.0, "main": 4.0, "nav": -9.0, "footer": -8.0, "aside": -8.0, "form": -8.0, "header": -6.0, "menu": -8.0, "dialog": -8.0, "button": -8.0}
-#: The same from words in its class, id and role.
-NAME_COST = [
-    (re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|adsense|banner|sponsor\w*|promo\w*|outbrain|taboola)(?:$|[\s_\d-])", re.I), -9.0),
-    (re.compile(r"nav|menu|breadcrumb|sidebar|side-bar|footer|masthead|toolbar|pagination|pager|site-?header|page-?header", re.I), -8.0),
-    (re.compile(r"comment|disqus|respond|reply|discussion", re.I), -9.0),
-    (re.compile(r"cookie|consent|gdpr|notice|newsletter|subscri|popup|modal|overlay|alert|login|signup|search", re.I), -8.0),
-    (re.compile(r"share|sharing|social|related|recommend|read-?more|also-?like|trending|widget|copyright|legal|tags\b", re.I), -8.0),
-    (re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I), -12.0),
-    (re.compile(r"article|(?:^|[\s_-])(?:post|entry|story)(?:$|[\s_-])|content|main|body-?text|prose", re.I), 4.0),
-]
+#: The same for what its class, id or role tells.
+BOILERPLATE_NAMED, CONTENT_NAMED, HIDDEN_COST = -9.0, 4.0, -12.0
+# Boilerplate wherever it stands in a name, as in "leftmenu".
+BOILERPLATE_PARTS = re.compile(
+    "advert|adsense|sponsor|outbrain|taboola|navbar|navigation|menu|breadcrumb|sidebar|footer|masthead|toolbar|paginat"
+    "|disqus|cookie|consent|gdpr|newsletter|subscri|popup|copyright|contentinfo|complementary"
+)
+# Boilerplate as words of their own; "research" is no "search".
+BOILERPLATE_WORDS = set(
+    "ad ads banner promo promos promotion nav pager comment comments respond reply replies discussion notice modal overlay alert"
+    " dialog login signup signin search share sharing social related recommended recommendations trending widget widgets legal tags".split()
+)
+CONTENT_WORDS = set("article post entry story content main body bodytext prose".split())
+# Elements around both kinds, as in "content-sidebar-wrap", tell nothing.
+AROUND_WORDS = set("wrap wrapper container layout grid row page".split())
+# Classes that state a property or topic and not what the element is, as in "has-sidebar" or "tag-menus".
+PROPERTY = re.compile(r"(?:has|no|not|is|with|without|tag|category|topic)[-_]")
+NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Costs of different labels for neighbouring blocks, and for a block or element and what is around it.
 ADJACENT, WITHIN = 0.3, 1.0
 
@@ -68,18 +78,31 @@ class Element:
         self.name, self.parent, self.cost, self.node = name, parent, cost, -1
 
 
+@lru_cache(maxsize=10_000)
+def _name_cost(value: str) -> float:
+    """Evidence from a class, id or role."""
+    value = " ".join(x for x in value.split() if not PROPERTY.match(x))
+    words = {x.lower() for x in NAME_WORD.findall(value)}
+    content = bool(words & CONTENT_WORDS)
+    if words & BOILERPLATE_WORDS or BOILERPLATE_PARTS.search(value.lower()):
+        return 0.0 if content and words & AROUND_WORDS else BOILERPLATE_NAMED
+    return CONTENT_NAMED if content else 0.0
+
+
 def _element_cost(name: str, attributes: str, parent: Element) -> float:
+    if name in ("html", "body"):
+        return 0.0
     cost = ELEMENT_COST.get(name, 0.0)
     # The header of an article holds its title.
     if name == "header" and parent.cost > 0:
         cost = 0.0
     if attributes:
-        for match in NAMES.finditer(attributes):
-            value = next(filter(None, match.groups()), "")
-            if not value:
-                cost += -12.0 if match[0].lower() == "hidden" else 0.0
-            else:
-                cost += next((c for pattern, c in NAME_COST if pattern.search(value)), 0.0)
+        for match in ATTRIBUTE.finditer(attributes):
+            kind, value = match[1].lower(), match[2] or match[3] or match[4] or ""
+            if kind == "hidden" or (kind == "style" and HIDDEN.search(value)):
+                cost += HIDDEN_COST
+            elif kind in ("class", "id", "role"):
+                cost += _name_cost(value)
     # Boilerplate inside an article is still boilerplate, and an article inside a sidebar is none.
     return cost if cost < 0 else min(cost + max(parent.cost, 0.0), 8.0) if parent.cost >= 0 else parent.cost
 

@@ -172,6 +172,17 @@ def test_main_text(spark):
     assert got[0][1] == len(got[0][0]) and got[1] == got[2] == ("", 0)
 
 
+@pytest.mark.parametrize("attributes,kept", [
+    ('class="post category-search has-sidebar"', True), ('class="research"', True), ('title="The hidden menu"', True),
+    ('id=content-sidebar-wrap', True), ('style="justify-content: center"', True), ("class='commentary'", True),
+    ('class="leftMenu"', False), ('id="comments"', False), ("hidden", False), ('style="display: none"', False), ("class=siteNav", False),
+])
+def test_main_text_by_names_of_elements(attributes, kept):
+    text = "A sentence of some length that might stand in any part of a page, whatever it is about."
+    page = f'<body class="has-sidebar menu-open"><div {attributes}><p>{text}</p></div></body>'
+    assert main_text.main_text(page) == (text if kept else "")
+
+
 def test_cut_is_minimal():
     rng = random.Random(5)
     for _ in range(60):
