@@ -84,11 +84,9 @@ def histogram_fixed_width(
         .groupBy("width", "bucket")
         .count()
     )
-    # The grid has one row per bucket of the requested widths: bounded by parameters.
-    return (
-        F.broadcast(grid)
-        .join(counts, ["width", "bucket"], "left")
-        .select("width", "bucket", "lo", "hi", F.coalesce("count", F.lit(0)).cast("bigint").alias("n"))
+    # There are no more counts than buckets of the requested widths: bounded by parameters.
+    return grid.join(F.broadcast(counts), ["width", "bucket"], "left").select(
+        "width", "bucket", "lo", "hi", F.coalesce("count", F.lit(0)).cast("bigint").alias("n")
     )
 
 
@@ -118,10 +116,9 @@ def histogram_edges(
         .groupBy("bucket")
         .count()
     )
-    return (
-        F.broadcast(grid)
-        .join(counts, "bucket", "left")
-        .select("bucket", "lo", "hi", "label", F.coalesce("count", F.lit(0)).cast("bigint").alias("n"))
+    # One count per labelled bucket at most.
+    return grid.join(F.broadcast(counts), "bucket", "left").select(
+        "bucket", "lo", "hi", "label", F.coalesce("count", F.lit(0)).cast("bigint").alias("n")
     )
 
 
@@ -201,9 +198,7 @@ def histograms_fixed_width(spark: SparkSession, df: DataFrame, specs) -> DataFra
         .groupBy("histogram", "width", "bucket")
         .count()
     )
-    # The grid has one row per requested bucket: bounded by the parameters.
-    return (
-        F.broadcast(grid)
-        .join(counts, ["histogram", "width", "bucket"], "left")
-        .select("histogram", "width", "bucket", "lo", "hi", F.coalesce("count", F.lit(0)).cast("bigint").alias("n"))
+    # There are no more counts than requested buckets: bounded by the parameters.
+    return grid.join(F.broadcast(counts), ["histogram", "width", "bucket"], "left").select(
+        "histogram", "width", "bucket", "lo", "hi", F.coalesce("count", F.lit(0)).cast("bigint").alias("n")
     )

@@ -2,7 +2,7 @@
 
 Training uses Spark ML's ALS (blocked, distributed; its checkpoints go to
 the session's shared checkpoint folder). Neighbour and top-item searches use
-the exact, pruned top-k of :mod:`autoscope.operators.neighbours`.
+the exact top-k of :mod:`autoscope.operators.neighbours`.
 """
 
 from __future__ import annotations

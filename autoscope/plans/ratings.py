@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from autoscope.operators import clicks as C
 from autoscope.operators import ratings as R
 from autoscope.operators import recommend as M
-from autoscope.session import job_dir, shared_dir
+from autoscope.session import job_dir, materialize, shared_dir
 from autoscope.sources.files import read_separated_text
 from autoscope.sources.tables import MOVIES, RATERS, RATINGS, read_table
 
@@ -96,7 +96,8 @@ def als_item_factors(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _split_80_20(spark, base):
-    s = R.random_split(_ratings(spark, base), {"train": 0.8, "test": 0.2}, 0).persist()
+    # Written once: both sides then come from the same draw, whatever is computed again.
+    s = materialize(R.random_split(_ratings(spark, base), {"train": 0.8, "test": 0.2}, 0), "rating_split")
     return s.where(F.col("split") == "train").drop("split"), s.where(F.col("split") == "test").drop("split")
 
 
@@ -122,7 +123,9 @@ def als_user_top5(spark: SparkSession, base: str) -> DataFrame:
 def als_tuning_report(spark: SparkSession, base: str) -> DataFrame:
     """Grid search on a 60/20/20 split, winner scored on test, compared with the mean."""
     shared_dir(spark)
-    s = R.random_split(_ratings(spark, base), {"train": 0.6, "validation": 0.2, "test": 0.2}, 0).persist()
+    s = materialize(
+        R.random_split(_ratings(spark, base), {"train": 0.6, "validation": 0.2, "test": 0.2}, 0), "rating_split"
+    )
     train = s.where(F.col("split") == "train").drop("split")
     valid = s.where(F.col("split") == "validation").drop("split")
     test = s.where(F.col("split") == "test").drop("split")
