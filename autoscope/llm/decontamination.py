@@ -22,7 +22,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from autoscope.llm.hashing import PUNCTUATION, hash_words, mix, slices, text_bytes, windows
@@ -122,10 +122,15 @@ class ItemIndex:
         return found
 
 
+def _one_case(text: Column) -> Column:
+    """``text`` in lower case, with the letter that becomes two in capitals written as two."""
+    return F.replace(F.lower(text), F.lit("ß"), F.lit("ss"))
+
+
 def _parts(benchmark: DataFrame, id_col: str, text_col: str, similarity: float) -> Iterator[ItemIndex]:
     """Indexes over runs of items of at most ``PART_BYTES``, or one item."""
     ids, texts, size = [], [], 0
-    for row in benchmark.select(id_col, text_col).where(F.col(text_col).isNotNull()).toLocalIterator():
+    for row in benchmark.select(id_col, _one_case(F.col(text_col))).where(F.col(text_col).isNotNull()).toLocalIterator():
         if texts and size + len(row[1]) > PART_BYTES:
             yield ItemIndex(ids, texts, similarity)
             ids, texts, size = [], [], 0
@@ -147,7 +152,7 @@ def benchmark_matches(
 ) -> DataFrame:
     """``id_col, item_col, similarity, start_word, n_words`` for every benchmark item found in a document.
 
-    Words are letters and digits, A-Z counts as a-z. The similarity is that of
+    Words are letters and digits, whatever their case. The similarity is that of
     the most similar window on five-word shingles. Items of fewer than five
     words can't be told from ordinary text and match nothing, as do null and
     empty texts. Items that are equal all match. Other columns are ignored.
@@ -174,7 +179,7 @@ def benchmark_matches(
                             [part.column(0).take(pa.array(at)), pa.array(items), *map(pa.array, rest)], fields.names
                         )
 
-        return docs.select(id_col, F.col(text_col).alias("_text")).mapInArrow(find, fields)
+        return docs.select(id_col, _one_case(F.col(text_col)).alias("_text")).mapInArrow(find, fields)
 
     parts = [spark.sparkContext.broadcast(x) for x in _parts(benchmark, item_col, item_text_col, similarity)]
     return reduce(DataFrame.unionByName, map(search, parts))

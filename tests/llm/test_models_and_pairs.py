@@ -109,7 +109,7 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
 
 def test_benchmark_items_are_found(spark):
     rng = random.Random(4)
-    say = lambda n: [f"w{rng.randrange(3000)}" for _ in range(n)]
+    say = lambda n: [f"é{rng.randrange(3000)}ß" for _ in range(n)]
     items = [say(n) for n in (3, 5, 20, 50, 50, 59)]
     hold = lambda item: " ".join(say(30) + item + say(30))
     changed = items[5][:25] + ["other"] + items[5][26:]
