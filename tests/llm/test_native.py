@@ -1,6 +1,7 @@
 """Quality, url, licence and line rules on small rows, against plain Python."""
 
 import collections
+import random
 import re
 
 import pytest
@@ -99,3 +100,17 @@ def test_site_lines(spark):
     # Copies of one page are one page, and other sites keep the line.
     assert got[103].text == "Menu\nalone" and got[202].text == "Menu" and got[200].text is None and got[201].text == ""
     assert line_dedup.drop_site_lines(docs.limit(0)).count() == 0
+
+
+def test_site_lines_on_few_pages_go_and_text_of_near_copies_stays(spark):
+    rng = random.Random(3)
+    say = lambda n: " ".join(f"w{rng.randrange(5000)}" for _ in range(n))
+    # Made-up pages: a notice on 3 % of them, and 60 near copies of one page with a word changed in each.
+    rows = [(i, "a", say(30) + "\n" + say(20) + ("\nShare this page" if i % 33 == 0 else "")) for i in range(540)]
+    page = [say(15) for _ in range(6)]
+    for i in range(540, 600):
+        k = rng.randrange(6)
+        rows.append((i, "a", "\n".join(page[:k] + [page[k].replace(" ", f" x{i} ", 1)] + page[k + 1 :])))
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_site_lines(docs).collect()}
+    assert got == {i: text.removesuffix("\nShare this page") for i, _, text in rows}
