@@ -30,15 +30,18 @@ BASE_PHRASES = {
 LICENCES = [
     ("apache-1.1", "apache", r"apache(?: software)? licen[cs]e(?: version| v)? ?1 1"),
     ("apache-2.0", "apache", r"apache(?: software)? (?:licen[cs]e )?(?:version |v)?2(?: 0)?|apache licen[cs]e(?: version| v) ?2(?: 0)?"),
-    ("mit", "mit", r"mit(?: x11| expat)? licen[cs]e|expat licen[cs]e"),
+    ("mit", "mit", r"mit(?: x11| expat)? licen[cs]e"),
+    ("mit", "expat", r"expat licen[cs]e"),
     ("mit-0", "mit", r"mit no attribution licen[cs]e"),
     ("bsd-2-clause", "bsd", r"(?:simplified|freebsd|2 clause|two clause) bsd(?: licen[cs]e)?|bsd 2 clause(?: licen[cs]e)?"),
     ("bsd-3-clause", "bsd", r"(?:new|revised|modified|3 clause|three clause) bsd(?: licen[cs]e)?|bsd 3 clause(?: licen[cs]e)?"),
     ("bsd-4-clause", "bsd", r"(?:original|4 clause|four clause) bsd(?: licen[cs]e)?|bsd 4 clause(?: licen[cs]e)?"),
-    ("0bsd", "bsd", r"(?:zero clause|0 clause) bsd(?: licen[cs]e)?|0bsd"),
+    ("0bsd", "bsd", r"(?:zero clause|0 clause) bsd(?: licen[cs]e)?"),
+    ("0bsd", "0bsd", r"0bsd"),
     ("gpl-1.0", "general public", r"gnu general public licen[cs]e(?: as published by the free software foundation)?(?: either)? (?:version |v)1(?: 0)?"),
     ("gpl-2.0", "general public", r"gnu general public licen[cs]e(?: as published by the free software foundation)?(?: either)? (?:version |v)2(?: 0)?"),
     ("gpl-3.0", "general public", r"gnu general public licen[cs]e(?: as published by the free software foundation)?(?: either)? (?:version |v)3(?: 0)?"),
+    ("gpl-1.0", "gpl", r"(?:gnu )?gpl ?(?:version |v)?1(?: 0)?"),
     ("gpl-2.0", "gpl", r"(?:gnu )?gpl ?(?:version |v)?2(?: 0)?"),
     ("gpl-3.0", "gpl", r"(?:gnu )?gpl ?(?:version |v)?3(?: 0)?"),
     ("lgpl-2.1", "general public", r"gnu (?:lesser|library) general public licen[cs]e (?:version |v)2(?: 1| 0)?"),
@@ -52,7 +55,7 @@ LICENCES = [
     ("mpl-2.0", "mozilla", r"mozilla public licen[cs]e (?:version |v)?2(?: 0)?"),
     ("epl-1.0", "eclipse", r"eclipse public licen[cs]e(?: (?:version |v)?1(?: 0)?)"),
     ("epl-2.0", "eclipse", r"eclipse public licen[cs]e(?: (?:version |v)?2(?: 0)?)"),
-    ("cddl-1.0", "distribution license", r"common development and distribution licen[cs]e(?: (?:version |v)?1 [01])?"),
+    ("cddl-1.0", "common development", r"common development and distribution licen[cs]e(?: (?:version |v)?1 [01])?"),
     ("eupl-1.2", "european union", r"european union public licen[cs]e(?: (?:version |v)?1 [12])?"),
     ("artistic-2.0", "artistic", r"artistic licen[cs]e(?: (?:version |v)?2(?: 0)?)"),
     ("artistic-1.0", "artistic", r"artistic licen[cs]e(?: (?:version |v)?1(?: 0)?)?"),
@@ -95,8 +98,9 @@ WORDINGS = [
 
 # Every match of a rule or base phrase holds one of these words.
 TELLING_WORDS = [
-    "license", "licence", "unlicense", "gpl", "gpl2", "gpl3", "lgpl", "lgpl2", "lgpl3", "agpl", "agpl3", "wtfpl",
-    "apache", "bsd", "0bsd", "cc", "cc0", "commons", "domain", "reserved",
+    "license", "licence", "unlicense", "wtfpl", "apache", "bsd", "0bsd", "cc", "cc0", "commons", "domain", "reserved",
+    # The version may be part of the word, as in "GPLv3".
+    *[name + v for name in ("gpl", "lgpl", "agpl") for v in ("", "1", "2", "3", "v1", "v2", "v3", "version")],
 ]
 
 

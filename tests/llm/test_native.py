@@ -90,6 +90,43 @@ def test_licences(spark):
     assert len(licenses.signatures()) > 300
 
 
+def spellings(pattern):
+    """All texts that a pattern of plain letters, choices and optional parts matches."""
+    def expand(parts):
+        texts = [""]
+        for kind, value in parts:
+            kind = str(kind)
+            if kind == "LITERAL":
+                own = [chr(value)]
+            elif kind == "IN":
+                own = [chr(x) for _, x in value]
+            elif kind == "SUBPATTERN":
+                own = expand(value[-1])
+            elif kind == "BRANCH":
+                own = [t for branch in value[1] for t in expand(branch)]
+            else:
+                assert kind == "MAX_REPEAT" and value[:2] == (0, 1)
+                own = ["", *expand(value[2])]
+            texts = [a + b for a in texts for b in own]
+        return texts
+
+    return expand(re._parser.parse(pattern))
+
+
+def test_every_spelling_of_a_licence_is_searched_for():
+    for label, keyword, pattern, priority, _ in licenses.signatures():
+        if priority == 1:
+            for text in spellings(pattern.removesuffix("(?= )")):
+                assert f" {keyword}" in text, (label, text)
+                assert set(text.split()) & set(licenses.TELLING_WORDS), (label, text)
+
+
+def test_licence_versions_within_a_word(spark):
+    texts = {"Code is licensed under GPLv3": "gpl-3.0", "LGPLv2.1": "lgpl-2.1", "AGPLv3 or later": "agpl-3.0", "GPLv2": "gpl-2.0", "0BSD": "0bsd"}
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text: r.labels for r in licenses.scan_licenses(docs).collect()} == texts
+
+
 def test_site_lines(spark):
     rows = [(i, "a", f"Menu\nown {i}\nFooter ") for i in range(20)] + [(100 + i, "b", "Menu\nalone") for i in range(8)]
     rows += [(200, None, None), (201, "a", ""), (202, "c", "Menu")]
