@@ -67,15 +67,21 @@ AROUND_WORDS = set("wrap wrapper container layout grid row page".split())
 # Classes that state a property or topic and not what the element is, as in "has-sidebar" or "tag-menus".
 PROPERTY = re.compile(r"(?:has|no|not|is|with|without|tag|category|topic)[-_]")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Boilerplate that holds this share of the page's words outside links, and so many of them or an article, is wrapped around
+# the page or was never closed. Long comments or notices below a short text hold less.
+WRONGLY_AROUND, NEARLY_ALL, MANY_WORDS = 0.5, 0.98, 100
+# Elements that stand around long text only by mistake or for technical reasons.
+NEVER_LONG = set("form nav header menu dialog button".split())
 # Costs of different labels for neighbouring blocks, and for a block or element and what is around it.
 ADJACENT, WITHIN = 0.3, 1.0
 
 
 class Element:
-    __slots__ = ("name", "parent", "cost", "node")
+    __slots__ = ("name", "attributes", "parent", "words", "has_article", "cost", "node")
 
-    def __init__(self, name: str, parent: Element | None, cost: float):
-        self.name, self.parent, self.cost, self.node = name, parent, cost, -1
+    def __init__(self, name: str, attributes: str, parent: Element | None):
+        self.name, self.attributes, self.parent = name, attributes, parent
+        self.words, self.has_article, self.cost, self.node = 0, False, 0.0, -1
 
 
 @lru_cache(maxsize=10_000)
@@ -89,28 +95,49 @@ def _name_cost(value: str) -> float:
     return CONTENT_NAMED if content else 0.0
 
 
-def _element_cost(name: str, attributes: str, parent: Element) -> float:
+def _element_cost(element: Element, page_words: int) -> float:
+    name, parent = element.name, element.parent
     if name in ("html", "body"):
         return 0.0
     cost = ELEMENT_COST.get(name, 0.0)
     # The header of an article holds its title.
     if name == "header" and parent.cost > 0:
         cost = 0.0
-    if attributes:
-        for match in ATTRIBUTE.finditer(attributes):
+    named = hidden = 0.0
+    if element.attributes:
+        for match in ATTRIBUTE.finditer(element.attributes):
             kind, value = match[1].lower(), match[2] or match[3] or match[4] or ""
             if kind == "hidden" or (kind == "style" and HIDDEN.search(value)):
-                cost += HIDDEN_COST
+                hidden += HIDDEN_COST
             elif kind in ("class", "id", "role"):
-                cost += _name_cost(value)
+                named += _name_cost(value)
+    cost += named
+    if cost < 0 and (element.has_article or element.words >= MANY_WORDS):
+        share = WRONGLY_AROUND if name in NEVER_LONG and named >= 0 else NEARLY_ALL
+        if element.words > share * page_words:
+            cost = 0.0
+    cost += hidden
     # Boilerplate inside an article is still boilerplate, and an article inside a sidebar is none.
     return cost if cost < 0 else min(cost + max(parent.cost, 0.0), 8.0) if parent.cost >= 0 else parent.cost
 
 
+def _judge(elements: list[Element], found: list[tuple[str, Element, float]]) -> None:
+    """Gives every element its cost; ``elements`` has each one after the one around it."""
+    for text, around, linked in found:
+        if linked <= 0.5:
+            around.words += text.count(" ") + 1
+    for x in reversed(elements[1:]):
+        x.parent.words += x.words
+        x.parent.has_article |= x.has_article or (x.name in ("article", "main") and x.words > 0)
+    for x in elements[1:]:
+        x.cost = _element_cost(x, elements[0].words)
+
+
 def blocks(html: str) -> list[tuple[str, Element, float]]:
     """The page's blocks in order: text with single spaces, the element around it, and the share of it in links."""
     found: list[tuple[str, Element, float]] = []
-    root = here = Element("", None, 0.0)
+    root = here = Element("", "", None)
+    elements = [root]
     pieces: list[str] = []
     linked = at = 0
     in_link = False
@@ -158,10 +185,12 @@ def blocks(html: str) -> list[tuple[str, Element, float]]:
                         break
                     up = up.parent
             if name not in EMPTY:
-                here = Element(name, here, _element_cost(name, match[4], here))
+                here = Element(name, match[4], here)
+                elements.append(here)
     if at < len(html):
         pieces.append(html[at:])
     close()
+    _judge(elements, found)
     return found
 
 
@@ -171,7 +200,8 @@ def block_cost(text: str, around: Element, linked: float) -> float:
     cost = around.cost + min(words, 60) / 20 - 3.0 * (linked > 0.5)
     if text[-1] in ".!?:;…\"”»":
         cost += 0.5
-    return cost - 0.8
+    # Being short is hardly evidence: titles, list items and lines of dialogue are.
+    return cost - 0.1
 
 
 class Cut:

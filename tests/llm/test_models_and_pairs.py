@@ -1,6 +1,7 @@
 """Classifiers by held-out accuracy; searches, packing and extraction against brute force and round trips."""
 
 import random
+import re
 import zlib
 
 import numpy as np
@@ -183,6 +184,25 @@ def test_main_text_by_names_of_elements(attributes, kept):
     assert main_text.main_text(page) == (text if kept else "")
 
 
+PROSE = "".join(f"<p>Paragraph {i} tells at some length what happened on that day, and why nobody who was there has forgotten it since.</p>" for i in range(12))
+MENU = "<ul><li><a href=/a>One</a><li><a href=/b>Two</a></ul>"
+
+
+@pytest.mark.parametrize("before,content,after", [
+    ("<div>", "<h1>A title</h1>" + PROSE[:480] + "</p><ul>" + "<li>short item" * 10 + "</ul>", "</div>"),
+    ("<div>", "".join(f"<p>- Did {i} come?</p><p>- Not yet</p>" for i in range(15)), "</div>"),
+    (f"<form action=/page.aspx><nav>{MENU}</nav><div>", PROSE, "</div><footer>Some firm</footer></form>"),
+    (f"<form action=/page.aspx><nav>{MENU}</nav><article>", PROSE[:260], "</article><footer>Some firm</footer></form>"),
+    (f"<nav>{MENU}<div>", PROSE, "</div><footer>Some firm</footer>"),
+    (f"<nav>{MENU}<article>", PROSE, "</article><footer>Some firm</footer>"),
+    ("<article>", PROSE[:260], f"</article><div id=comments>{PROSE}</div>"),
+    ("<main>", PROSE[:260], f"</main><aside><article>{PROSE[:130]}</article></aside>"),
+])
+def test_main_text_of_pages_of_many_shapes(before, content, after):
+    wanted = [" ".join(x.split()) for x in re.split("<[^>]*>", content) if x.strip()]
+    assert main_text.main_text(f"<body>{before}{content}{after}</body>").split("\n") == wanted
+
+
 def test_cut_is_minimal():
     rng = random.Random(5)
     for _ in range(60):
