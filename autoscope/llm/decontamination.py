@@ -1,6 +1,7 @@
 """Finding benchmark items inside training documents.
 
-Every document is read in windows as long as an item. A window and an item
+Every document is read in windows as long as an item; one that is shorter
+than the item is a single window. A window and an item
 are compared by 64-bit SimHash fingerprints of their weighted shingles; the
 fingerprints of items are indexed by blocks of bits, one more than the radius
 allows to differ, so every item within the radius agrees in a block. Exact
@@ -104,8 +105,8 @@ class ItemIndex:
         length = self.owners[np.concatenate([np.arange(a, b) for a, b in zip(low, high)])].astype(int)
         for n in np.unique(length):
             items, shingles, index = self.lengths[n]
-            size = n - SHINGLE + 1
-            least = math.ceil(self.similarity * size - 1e-9)
+            least = math.ceil(self.similarity * (n - SHINGLE + 1) - 1e-9)
+            size = min(n - SHINGLE + 1, len(own))
             hits = at[length == n]
             if len(hits) < least:
                 continue
@@ -118,7 +119,7 @@ class ItemIndex:
                     if found.get(items[k], (0,))[0] < 1:
                         score = weighted_similarity(own[start : start + size], shingles[k])
                         if score >= self.similarity and score > found.get(items[k], (0,))[0]:
-                            found[items[k]] = (score, int(start), int(n))
+                            found[items[k]] = (score, int(start), size + SHINGLE - 1)
         return found
 
 

@@ -123,6 +123,15 @@ def test_benchmark_items_are_found(spark):
     assert decontamination.benchmark_matches(docs, bench.limit(0)).count() == 0
 
 
+def test_benchmark_item_is_found_in_a_shorter_text(spark):
+    item = [f"w{i}" for i in range(50)]
+    texts = [item[1:], item[:-1], item[3:-3], item[10:-10], item[:3]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: (r.similarity, r.start_word, r.n_words) for r in decontamination.benchmark_matches(docs, bench).collect()}
+    assert found == {0: (45 / 46, 0, 49), 1: (45 / 46, 0, 49), 2: (40 / 46, 0, 44)}
+
+
 def test_fingerprint_index_finds_all_within_the_radius():
     prints = np.random.default_rng(1).integers(0, 1 << 63, 500, dtype=np.uint64)
     index = decontamination.FingerprintIndex(prints)
