@@ -186,10 +186,16 @@ def benchmark_matches(
     return reduce(DataFrame.unionByName, map(search, parts))
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; options as for ``benchmark_matches``."""
-    found = benchmark_matches(docs, benchmark, id_col=id_col, **options).select(id_col).distinct()
-    return docs.join(found, id_col, "left_anti")
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options
+) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item; options as for ``benchmark_matches``.
+
+    Ids may be null or shared by different texts.
+    """
+    keyed = docs.withColumn("_key", F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")))
+    found = benchmark_matches(keyed, benchmark, id_col="_key", text_col=text_col, **options).select("_key").distinct()
+    return keyed.join(found, "_key", "left_anti").select(docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:

@@ -35,8 +35,11 @@ def without_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi").select(docs.columns)
+    # Ids may be missing or shared by different texts, so rows get a key, which must be the same whenever it is read.
+    keyed = materialize(docs.withColumn("_key", F.monotonically_increasing_id()), "keyed_documents")
+    # The copies are written first: Spark then knows their size, and moves no text if they are few.
+    copies = materialize(near_duplicates(keyed, "_key").where(~F.col("kept")).select("_key"), "copies")
+    return keyed.join(copies, "_key", "left_anti").select(docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from autoscope.llm import decontamination, language, main_text, near_duplicates, packing, toxicity
 from autoscope.llm.components import connected_components
 from autoscope.llm.hashing import hash_words, text_bytes
@@ -123,6 +124,20 @@ def test_benchmark_items_are_found(spark):
     assert decontamination.benchmark_matches(docs, bench.limit(0)).count() == 0
 
 
+def test_documents_without_an_id_of_their_own(spark):
+    rng = random.Random(6)
+    say = lambda n: " ".join(f"w{rng.randrange(3000)}" for _ in range(n))
+    texts = [say(60) for _ in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (1, texts[2]), (1, texts[3]), (2, texts[4]), (3, texts[4] + " end"), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert kept and len(kept) == 6 and {r.text.removesuffix(" end") for r in kept} == {*texts[:5], ""}
+    assert sorted((r.doc_id or 0) for r in kept if r.text in texts[:4]) == [0, 0, 1, 1]
+    bench = spark.createDataFrame([(0, texts[0]), (1, texts[2])], "item_id long, text string")
+    left = decontamination.decontaminate(docs, bench)
+    assert left.columns == docs.columns and sorted(r.text for r in left.collect()) == sorted(t for _, t in rows if t not in (texts[0], texts[2]))
+
+
 def test_benchmark_item_is_found_in_a_shorter_text(spark):
     item = [f"w{i}" for i in range(50)]
     texts = [item[1:], item[:-1], item[3:-3], item[10:-10], item[:3]]
