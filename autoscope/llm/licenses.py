@@ -96,9 +96,21 @@ WORDINGS = [
 ]
 
 
+# Names that are too short to tell a licence unless one of the first two wordings precedes them.
+SHORT_NAMES = {
+    "mit": "mit", "mit-0": "mit 0", "isc": "isc", "zlib": "zlib", "openssl": "openssl", "w3c": "w3c", "ms-pl": "ms pl",
+    "apache-1.1": "apache 1 1", "mpl-1.1": "mpl (?:version |v)?1 1", "mpl-2.0": "mpl (?:version |v)?2(?: 0)?",
+    "epl-1.0": "epl (?:version |v)?1(?: 0)?", "epl-2.0": "epl (?:version |v)?2(?: 0)?", "cddl-1.0": "cddl 1 0",
+    "eupl-1.2": "eupl 1 2", "artistic-1.0": "artistic 1 0", "artistic-2.0": "artistic 2 0", "bsl-1.0": "bsl 1 0",
+    "busl-1.1": "busl 1 1", "psf-2.0": "psf 2 0", "ofl-1.1": "ofl 1 1", "odbl-1.0": "odbl 1 0", "php-3.01": "php 3 01",
+    "gfdl-1.3": "gfdl 1 3",
+}
+
+
 # Every match of a rule or base phrase holds one of these words.
 TELLING_WORDS = [
     "license", "licence", "unlicense", "wtfpl", "apache", "bsd", "0bsd", "cc", "cc0", "commons", "domain", "reserved",
+    "licensed", "licenced", "relicensed", "relicenced",
     # The version may be part of the word, as in "GPLv3".
     *[name + v for name in ("gpl", "lgpl", "agpl") for v in ("", "1", "2", "3", "v1", "v2", "v3", "version")],
 ]
@@ -116,6 +128,10 @@ def signatures() -> list[tuple[str, str, str, int, float]]:
         (label, keyword, f" {before}(?:{name})(?= )", priority, score)
         for label, keyword, name in names
         for before, priority, score in WORDINGS
+    ] + [
+        (label, name.split()[0], f" {before}(?:{name})(?= )", priority, score)
+        for label, name in SHORT_NAMES.items()
+        for before, priority, score in WORDINGS[:2]
     ]
 
 

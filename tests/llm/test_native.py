@@ -127,6 +127,15 @@ def test_licence_versions_within_a_word(spark):
     assert {r.text: r.labels for r in licenses.scan_licenses(docs).collect()} == texts
 
 
+def test_short_licence_names_after_a_statement(spark):
+    texts = {
+        "SPDX-License-Identifier: MIT": "mit", "// SPDX-License-Identifier: ISC\nint x;": "isc", "Licensed under Zlib.": "zlib",
+        "SPDX-License-Identifier: MPL-2.0": "mpl-2.0", "SPDX-License-Identifier: MIT-0": "mit-0", "She studied at MIT": "",
+    }
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text: r.labels for r in licenses.scan_licenses(docs).collect()} == texts
+
+
 def test_site_lines(spark):
     rows = [(i, "a", f"Menu\nown {i}\nFooter ") for i in range(20)] + [(100 + i, "b", "Menu\nalone") for i in range(8)]
     rows += [(200, None, None), (201, "a", ""), (202, "c", "Menu")]
