@@ -14,23 +14,40 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import sha256
-from itertools import accumulate, count
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, StringType
 
 from autoscope.llm.hashing import slices
-from autoscope.llm.pieces import PieceEncoder, id_lists, piece_model, read_model
+from autoscope.llm.pieces import piece_model, read_model
 from autoscope.session import materialize
 
 # The rule by which byte-level tokenizers cut a text before merging.
 BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-ALIGNED = ["left_ids", "right_ids", "left_ends", "right_ends"]
+
+
+class Alignment(NamedTuple):
+    """The tokens of one text by both tokenizers, and the number of tokens up to the end of each group."""
+
+    left_ids: np.ndarray
+    right_ids: np.ndarray
+    left_ends: np.ndarray
+    right_ends: np.ndarray
+
+
+NOTHING = Alignment(*[np.zeros(0, np.int64)] * 4)
+IDS = ArrayType(IntegerType())
+#: Columns made of an alignment: their type, and what each holds.
+Results = dict[str, tuple[DataType, Callable[[Alignment], object]]]
+ALL_LISTS: Results = {name: (IDS, attrgetter(name)) for name in Alignment._fields}
 
 
 def read_byte_tokenizer(path: str) -> dict[bytes, int]:
@@ -49,65 +66,97 @@ def read_byte_tokenizer(path: str) -> dict[bytes, int]:
     return {t: i for t, i in vocabulary.items() if i in tokens}
 
 
-def common_ends(left: list[bytes], right: list[bytes]) -> tuple[list[int], list[int]]:
-    """For every byte offset at which tokens of both lists end, how many tokens of each list end up to there."""
-    places = [dict(zip(accumulate(map(len, tokens)), count(1))) for tokens in (left, right)]
+def common_ends(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many tokens of each list end up to every byte offset at which tokens of both end, given their sizes."""
+    places = [dict(zip(np.cumsum(sizes).tolist(), range(1, len(sizes) + 1))) for sizes in (left, right)]
     ends = sorted(places[0].keys() & places[1].keys())
-    return list(map(places[0].__getitem__, ends)), list(map(places[1].__getitem__, ends))
+    return tuple(np.fromiter(map(own.__getitem__, ends), np.int64, len(ends)) for own in places)
 
 
-def align_texts(docs: DataFrame, byte_tokenizer: str, model: str, text_col: str = "text") -> DataFrame:
+def _sizes(tokens: dict[int, bytes]) -> np.ndarray:
+    sizes = np.zeros(max(tokens) + 1, np.int64)
+    sizes[list(tokens)] = [len(t) for t in tokens.values()]
+    return sizes
+
+
+def align_texts(
+    docs: DataFrame, byte_tokenizer: str, model: str, text_col: str = "text", results: Results = ALL_LISTS
+) -> DataFrame:
     """``docs`` with the tokens of a byte-level tokenizer (left) and a piece model (right), cut into groups.
 
-    Adds ``left_ids, right_ids`` and ``left_ends, right_ends``: the number of
-    tokens up to the end of each group. Both tokenizers read a space and the
-    text. A text that is null or empty, or that either of them doesn't spell
-    byte for byte, has four empty lists. Paths need to be reachable from this
-    process only. Equal rows get equal lists, an empty table gives an empty
-    one, and columns with the added names are replaced.
+    Adds ``left_ids, right_ids`` and ``left_ends, right_ends``, the number of
+    tokens up to the end of each group, or the ``results`` asked for. Both
+    tokenizers read a space and the text. A text that is null or empty, or
+    that the piece model doesn't spell byte for byte, has no tokens. Paths
+    need to be reachable from this process only. Equal rows get equal
+    results, an empty table gives an empty one, and columns with the added
+    names are replaced.
     """
     context = docs.sparkSession.sparkContext
-    shared = context.broadcast((read_byte_tokenizer(byte_tokenizer), read_model(model)))
-    kept = [c for c in docs.columns if c not in ALIGNED]
+    with open(model, "rb") as file:
+        shared = context.broadcast((read_byte_tokenizer(byte_tokenizer), file.read(), read_model(model).spelled))
+    kept = [c for c in docs.columns if c not in results]
     fields = docs.select(*kept).schema
-    for name in ALIGNED:
-        fields = fields.add(name, ArrayType(IntegerType()))
+    for name, (kind, _) in results.items():
+        fields = fields.add(name, kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
+        from sentencepiece import SentencePieceProcessor
 
-        ranks, pieces = shared.value
+        ranks, pieces, spelled = shared.value
         left = tiktoken.Encoding("left", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
-        right = PieceEncoder(pieces)
-        spelled = {i: t for t, i in ranks.items()}
+        right = SentencePieceProcessor(model_proto=pieces)
+        left_sizes, right_sizes = _sizes({i: t for t, i in ranks.items()}), _sizes(dict(enumerate(spelled)))
 
-        def align(text: str | None) -> tuple[list[int], ...]:
+        def align(text: str | None) -> Alignment:
             if not text:
-                return [], [], [], []
-            a, b = left.encode_ordinary(" " + text), np.frombuffer(right(text), "<u4").tolist()
-            a_bytes, b_bytes = list(map(spelled.__getitem__, a)), list(map(pieces.spelled.__getitem__, b))
-            if not b"".join(a_bytes) == b"".join(b_bytes) == b" " + text.encode():
-                return [], [], [], []
-            return a, b, *common_ends(a_bytes, b_bytes)
-
+                return NOTHING
+            ids = right.encode(text)
+            # Byte-level tokens always spell their text.
+            if b"".join(map(spelled.__getitem__, ids)) != b" " + text.encode():
+                return NOTHING
+            a, b = np.array(left.encode_ordinary(" " + text)), np.array(ids)
+            return Alignment(a, b, *common_ends(left_sizes[a], right_sizes[b]))
+
+        types = [f.type for f in to_arrow_schema(fields)][len(kept) :]
         for batch in batches:
             for part in slices(batch, 0, 1 << 20):
-                lists = zip(*[[np.array(x, "<u4").tobytes() for x in align(t)] for t in part.column(0).to_pylist()])
-                yield pa.RecordBatch.from_arrays([*part.columns[1:], *map(id_lists, lists)], fields.names)
+                found = [align(text) for text in part.column(0).to_pylist()]
+                made = [pa.array([make(x) for x in found], t) for t, (_, make) in zip(types, results.values())]
+                yield pa.RecordBatch.from_arrays([*part.columns[1:], *made], fields.names)
 
     return docs.select(text_col, *kept).mapInArrow(run, fields)
 
 
-def groups_text(left: list[int], right: list[int], left_ends: list[int], right_ends: list[int]) -> str:
+def groups_text(found: Alignment) -> str:
     """Groups in order, as in ``1,2|7;3|8,9``: left ids, a bar, right ids."""
-    a, b, groups = list(map(str, left)), list(map(str, right)), []
+    a, b = list(map(str, found.left_ids.tolist())), list(map(str, found.right_ids.tolist()))
+    groups = []
     i = j = 0
-    for p, q in zip(left_ends, right_ends):
-        groups.append(f"{a[i]}|{b[j]}" if p - i == q - j == 1 else f"{','.join(a[i:p])}|{','.join(b[j:q])}")
+    for p, q in zip(found.left_ends.tolist(), found.right_ends.tolist()):
+        groups.append(a[i] + "|" + b[j] if p - i == q - j == 1 else ",".join(a[i:p]) + "|" + ",".join(b[j:q]))
         i, j = p, q
     return ";".join(groups)
 
 
+def groups_digest(found: Alignment) -> str:
+    """The SHA-256 of ``groups_text``; empty if there are no tokens."""
+    return sha256(groups_text(found).encode()).hexdigest() if len(found.left_ids) else ""
+
+
+#: Numbers of tokens, groups and links, a digest of the groups, and the ids that each link joins.
+SUMMARY: Results = {
+    "n_a": (LongType(), lambda x: len(x.left_ids)),
+    "n_b": (LongType(), lambda x: len(x.right_ids)),
+    "n_groups": (LongType(), lambda x: len(x.left_ends)),
+    "n_links": (LongType(), lambda x: len(x.left_ends)),
+    "groups_sha256": (StringType(), groups_digest),
+    "left": (IDS, lambda x: x.left_ids[x.left_ends - 1]),
+    "right": (IDS, lambda x: x.right_ids[x.right_ends - 1]),
+}
+
+
 def link_counts(linked: DataFrame) -> DataFrame:
     """``left, right, n, best``: how often two ids are linked, and whether no left id is linked more with the right one.
 
@@ -118,27 +167,7 @@ def link_counts(linked: DataFrame) -> DataFrame:
     return counts.withColumn("best", F.col("n") == F.max("n").over(Window.partitionBy("right")))
 
 
-def _summaries(aligned: DataFrame, id_col: str) -> DataFrame:
-    """Counts and digest of each row's groups, and the ids that it links."""
-    longs = [StructField(n, LongType()) for n in ("n_a", "n_b", "n_groups", "n_links")]
-    lists = [StructField(n, ArrayType(IntegerType())) for n in ("left", "right")]
-    fields = StructType([aligned.schema[id_col], *longs, StructField("groups_sha256", StringType()), *lists])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for a, b, p, q in zip(*[batch.column(n) for n in ALIGNED]):
-                a, b, p, q = (np.asarray(x.values) for x in (a, b, p, q))
-                digest = sha256(groups_text(*(x.tolist() for x in (a, b, p, q))).encode()).hexdigest() if len(a) else ""
-                rows.append((len(a), len(b), len(p), len(p), digest, a[p - 1].tobytes(), b[q - 1].tobytes()))
-            *plain, left, right = zip(*rows) if rows else [()] * 7
-            arrays = [pa.array(x, pa.string() if i == 4 else pa.int64()) for i, x in enumerate(plain)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays, id_lists(left), id_lists(right)], fields.names)
-
-    return aligned.select(id_col, *ALIGNED).mapInArrow(run, fields)
-
-
-def _with_link_sums(summaries: DataFrame, counts: DataFrame) -> DataFrame:
+def with_link_sums(summaries: DataFrame, counts: DataFrame) -> DataFrame:
     """Each row's sum of the corpus-wide counts of its links, and how many of them are the best of their right id."""
     # One of two linked tokens is the ending of the other, so this table is bounded by the vocabularies.
     table = counts.toArrow()
@@ -167,7 +196,7 @@ def document_alignments(spark: SparkSession, base: str, tokenizers: str | None =
     """How the tokens of two tokenizers line up in every document; ``tokenizers`` is the folder of their files."""
     docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
-    aligned = align_texts(docs, os.path.join(folder, "byte_bpe_50k.json"), piece_model(folder)).drop("text")
+    aligned = align_texts(docs, os.path.join(folder, "byte_bpe_50k.json"), piece_model(folder), results=SUMMARY)
     # Read twice, for the counts and for the sums.
-    summaries = materialize(_summaries(aligned, "doc_id"), "aligned_documents")
-    return _with_link_sums(summaries, link_counts(summaries))
+    summaries = materialize(aligned.drop("text"), "aligned_documents")
+    return with_link_sums(summaries, link_counts(summaries))

@@ -55,7 +55,9 @@ def read_model(path: str) -> PieceModel:
         or normal.precompiled_charsmap
         or normal.remove_extra_whitespaces
         or not normal.add_dummy_prefix
+        or model.trainer_spec.unk_id != 0
         or any(p.type not in known for p in model.pieces)
+        or not {c for p in model.pieces if p.type == kinds.NORMAL for c in p.piece} <= {p.piece for p in model.pieces}
     ):
         raise ValueError(f"{path}: only BPE models with byte fallback and without normalisation can be read")
     ids = {p.piece: i for i, p in enumerate(model.pieces)}
@@ -78,10 +80,14 @@ def read_model(path: str) -> PieceModel:
 
 
 class PieceEncoder:
-    """Piece ids of texts, as little-endian 32-bit numbers, without begin and end."""
+    """Piece ids of texts, as little-endian 32-bit numbers, without begin and end.
+
+    Words and pairs of pieces are remembered. A copy that is sent to a task
+    starts empty, and all later tasks of the same worker share it.
+    """
 
     # Words and pairs that are remembered, and the longest such word.
-    MOST_KNOWN, LONGEST_KNOWN = 600_000, 64
+    MOST_KNOWN, LONGEST_KNOWN = 300_000, 64
 
     def __init__(self, model: PieceModel):
         import ahocorasick
@@ -89,10 +95,11 @@ class PieceEncoder:
         self.model = model
         self.automaton = ahocorasick.Automaton()
         for piece in model.scores:
-            self.automaton.add_word(piece, piece)
+            self.automaton.add_word(piece, (model.ids[piece], len(piece)))
         self.automaton.make_automaton()
+        self.pieces = {i: piece for piece, i in model.ids.items()} | {0: ""}
         self.words: dict[str, bytes] = {}
-        self.follows: dict[tuple[str, str], bool] = {}
+        self.follows: dict[int, bool] = {}
         # No merge reaches across a place where no piece has such neighbours, so texts fall into words there.
         inner = [p[i : i + 2] for p in model.scores for i in range(len(p) - 1)]
         if any(pair[1] == SPACE != pair[0] for pair in inner):
@@ -102,6 +109,9 @@ class PieceEncoder:
         else:
             self.split = re.compile(f"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
 
+    def __reduce__(self):
+        return PieceEncoder, (self.model,)
+
     def merge(self, letters: str) -> list[str]:
         """What byte-pair merging makes of a few letters: the best-scored neighbours first, the left of equals."""
         parts, scores = list(letters), self.model.scores
@@ -112,38 +122,37 @@ class PieceEncoder:
             at = min(made)[1]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
-    def can_follow(self, before: str, piece: str) -> bool:
-        """Whether ``piece`` can stand behind ``before``, or at the start if that is empty."""
-        known = self.follows.get((before, piece))
-        if known is None:
-            if len(self.follows) > self.MOST_KNOWN:
-                self.follows.clear()
-            known = self.merge(before + piece) == ([before, piece] if before else [piece])
-            self.follows[before, piece] = known
-        return known
+    def can_follow(self, before: int, piece: int) -> bool:
+        """Whether a piece can stand behind another, or behind a place that no merge crosses (0)."""
+        tokens = [t for t in (self.pieces[before], self.pieces[piece]) if t]
+        return self.merge("".join(tokens)) == tokens
 
     def encode_word(self, word: str) -> bytes:
-        # last[n] is the last token of the first n letters.
-        last = [""]
-        ending: list[list[str]] = [[] for _ in word]
-        for at, piece in self.automaton.iter(word):
-            ending[at].append(piece)
-        for at, pieces in enumerate(ending):
-            for piece in pieces:
-                if self.can_follow(last[at + 1 - len(piece)], piece):
-                    last.append(piece)
-                    break
-            else:  # a letter that is no piece, which merges with nothing
-                last.append(word[at])
-        tokens, at = [], len(word)
+        follows, size = self.follows, len(self.pieces)
+        # The id and length of the last token of every prefix; a letter that is no piece has id 0 and merges with nothing.
+        last = [(0, 0)]
+        for at, token in self.automaton.iter(word):
+            filled = len(last)
+            if at + 1 < filled:
+                continue
+            while filled <= at:
+                last.append((0, 1))
+                filled += 1
+            pair = last[at + 1 - token[1]][0] * size + token[0]
+            fits = follows.get(pair)
+            if fits is None:
+                if len(follows) > self.MOST_KNOWN:
+                    follows.clear()
+                fits = follows[pair] = self.can_follow(*divmod(pair, size))
+            if fits:
+                last.append(token)
+        last.extend([(0, 1)] * (len(word) + 1 - len(last)))
+        ids, at = [], len(word)
         while at:
-            tokens.append(last[at])
-            at -= len(last[at])
-        ids, byte_ids = self.model.ids, self.model.byte_ids
-        out: list[int] = []
-        for token in reversed(tokens):
-            out.extend([ids[token]] if token in ids else [byte_ids[b] for b in token.encode()])
-        return np.array(out, "<u4").tobytes()
+            token, length = last[at]
+            at -= length
+            ids.extend([token] if token else [self.model.byte_ids[b] for b in reversed(word[at].encode())])
+        return np.array(ids[::-1], "<u4").tobytes()
 
     def __call__(self, text: str) -> bytes:
         if not text:
@@ -187,20 +196,6 @@ def id_lists(ids: list[bytes]) -> pa.ListArray:
     return pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(ids), "<i4")))
 
 
-def _with_column(df: DataFrame, source: str, name: str, kind, function) -> DataFrame:
-    """``df`` with the column ``name``, made from runs of rows of ``source`` and replacing one of that name."""
-    kept = [c for c in df.columns if c != name]
-    fields = df.select(*kept).schema.add(name, kind)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        make = function()
-        for batch in batches:
-            for part in slices(batch, 0) if kind != StringType() else [batch]:
-                yield pa.RecordBatch.from_arrays([*part.columns[1:], make(part.column(0))], fields.names)
-
-    return df.select(source, *kept).mapInArrow(run, fields)
-
-
 def encode_texts(docs: DataFrame, model: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """``docs`` with the piece ids of each whole text, between the begin and end ids.
 
@@ -209,14 +204,20 @@ def encode_texts(docs: DataFrame, model: str, text_col: str = "text", ids_col: s
     get equal ids, and an empty table gives an empty one; a column named
     ``ids_col`` is replaced, all others stay.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(read_model(model))
+    shared = docs.sparkSession.sparkContext.broadcast(PieceEncoder(read_model(model)))
 
-    def encoder():
-        encode = PieceEncoder(shared.value)
-        begin, end = (np.array([i], "<u4").tobytes() for i in (shared.value.begin, shared.value.end))
-        return lambda texts: id_lists([begin + encode(text or "") + end for text in texts.to_pylist()])
+    kept = [c for c in docs.columns if c != ids_col]
+    fields = docs.select(*kept).schema.add(ids_col, ArrayType(IntegerType()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = shared.value
+        begin, end = (np.array([i], "<u4").tobytes() for i in (encode.model.begin, encode.model.end))
+        for batch in batches:
+            for part in slices(batch, 0, 1 << 20):
+                ids = id_lists([begin + encode(text or "") + end for text in part.column(0).to_pylist()])
+                yield pa.RecordBatch.from_arrays([*part.columns[1:], ids], fields.names)
 
-    return _with_column(docs, text_col, ids_col, ArrayType(IntegerType()), encoder)
+    return docs.select(text_col, *kept).mapInArrow(run, fields)
 
 
 def decode_texts(rows: DataFrame, model: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
@@ -226,10 +227,11 @@ def decode_texts(rows: DataFrame, model: str, ids_col: str = "ids", text_col: st
     """
     shared = rows.sparkSession.sparkContext.broadcast(read_model(model))
 
-    def decoder():
-        return lambda lists: pa.array([decode_ids(shared.value, ids.as_py() or []) for ids in lists], pa.string())
+    @F.arrow_udf(StringType())
+    def decode(lists: pa.Array) -> pa.Array:
+        return pa.array([decode_ids(shared.value, ids.as_py() or []) for ids in lists], pa.string())
 
-    return _with_column(rows, ids_col, text_col, StringType(), decoder)
+    return rows.withColumn(text_col, decode(ids_col))
 
 
 def document_pieces(spark: SparkSession, base: str, tokenizers: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from autoscope.llm.alignment import _summaries, _with_link_sums, align_texts, link_counts
+from autoscope.llm.alignment import SUMMARY, align_texts, link_counts, with_link_sums
 from autoscope.llm.conversations import apply_edits, cheapest_edits, repair_conversations, repair_report
 from autoscope.llm.pieces import PieceEncoder, decode_ids, decode_texts, encode_texts, ids_sha256, piece_model, read_model
 
@@ -85,9 +85,8 @@ def test_alignment_equals_a_comparison_of_all_tokens(spark):
     texts = [t for t in ODD_TEXTS if t is None or len(t) < 1000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     folder = os.environ["TOKENIZER_DIR"]
-    aligned = align_texts(docs, os.path.join(folder, "byte_bpe_50k.json"), piece_model())
-    summaries = _summaries(aligned, "doc_id").cache()
-    found = {r.doc_id: r for r in _with_link_sums(summaries, link_counts(summaries)).collect()}
+    summaries = align_texts(docs, os.path.join(folder, "byte_bpe_50k.json"), piece_model(), results=SUMMARY).drop("text")
+    found = {r.doc_id: r for r in with_link_sums(summaries, link_counts(summaries)).collect()}
     assert len(found) == len(texts)
     # The letter ▁ and a space are one piece, so that text isn't spelled as it was.
     expected = {i: naive_alignment(t) for i, t in enumerate(texts) if t and "▁" not in t}
@@ -112,8 +111,8 @@ def test_alignment_of_an_empty_table_and_clashing_columns(spark):
     docs = spark.createDataFrame([("a b", 1), ("a b", 1)], "text string, left_ids long")
     rows = align_texts(docs, tokenizer, piece_model()).collect()
     assert rows[0] == rows[1] and len(rows[0].left_ids) == 2
-    empty = _summaries(align_texts(docs.limit(0).withColumn("doc_id", docs.left_ids), tokenizer, piece_model()), "doc_id")
-    assert _with_link_sums(empty, link_counts(empty)).count() == 0
+    empty = align_texts(docs.limit(0), tokenizer, piece_model(), results=SUMMARY)
+    assert with_link_sums(empty, link_counts(empty)).count() == 0
 
 
 def every_repair(initials, faults):
