@@ -26,6 +26,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 from autoscope.llm.hashing import slices
 
 SPACE = "▁"
+# One letter, and a run of what is neither a letter nor a space.
+LETTER, OTHER = r"[^\W\d_¹²³]", rf"[^\w{SPACE}]+|[\d_¹²³]+"
 
 
 class PieceModel(NamedTuple):
@@ -100,14 +102,12 @@ class PieceEncoder:
         self.pieces = {i: piece for piece, i in model.ids.items()} | {0: ""}
         self.words: dict[str, bytes] = {}
         self.follows: dict[int, bool] = {}
-        # No merge reaches across a place where no piece has such neighbours, so texts fall into words there.
-        inner = [p[i : i + 2] for p in model.scores for i in range(len(p) - 1)]
-        if any(pair[1] == SPACE != pair[0] for pair in inner):
-            self.split = re.compile("(?s).+")
-        elif any("\n" in pair for pair in inner):
-            self.split = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-        else:
-            self.split = re.compile(f"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
+        # No merge reaches across a place where no piece has such neighbours. So if pieces hold spaces only in front, and
+        # letters only among letters, texts fall into words there.
+        pairs = {p[i : i + 2] for p in model.scores for i in range(len(p) - 1)}
+        letter = re.compile(LETTER).match
+        mixed = any(b == SPACE != a or (a != SPACE and bool(letter(a)) != bool(letter(b))) for a, b in pairs)
+        self.split = re.compile("(?s).+" if mixed else f"{SPACE}*(?:{LETTER}+|(?:{OTHER})+)|{SPACE}+")
 
     def __reduce__(self):
         return PieceEncoder, (self.model,)
