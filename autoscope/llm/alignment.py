@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, StringType
 
 from autoscope.llm.hashing import slices
-from autoscope.llm.pieces import piece_model, read_model
+from autoscope.llm.pieces import SPACE, piece_model, read_model
 from autoscope.session import materialize
 
 # The rule by which byte-level tokenizers cut a text before merging.
@@ -110,13 +110,10 @@ def align_texts(
         left_sizes, right_sizes = _sizes({i: t for t, i in ranks.items()}), _sizes(dict(enumerate(spelled)))
 
         def align(text: str | None) -> Alignment:
-            if not text:
+            # Byte-level tokens always spell their text; the pieces do, but that this letter is their space.
+            if not text or SPACE in text:
                 return NOTHING
-            ids = right.encode(text)
-            # Byte-level tokens always spell their text.
-            if b"".join(map(spelled.__getitem__, ids)) != b" " + text.encode():
-                return NOTHING
-            a, b = np.array(left.encode_ordinary(" " + text)), np.array(ids)
+            a, b = np.array(left.encode_ordinary(" " + text)), np.array(right.encode(text))
             return Alignment(a, b, *common_ends(left_sizes[a], right_sizes[b]))
 
         types = [f.type for f in to_arrow_schema(fields)][len(kept) :]
