@@ -10,13 +10,15 @@ data) is joined in so empty buckets report 0.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
 def arange_edges(lo: float, stop: float, width: float) -> list[float]:
     """Edges ``lo + k * width`` (double arithmetic) for k >= 0 while below ``stop``."""
     edges, k = [], 0
@@ -141,6 +143,62 @@ def covariance_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
+def vector_moments(df: DataFrame, vec_col: str, width: int) -> DataFrame:
+    """Mean and sample covariance of the positions of a vector column: ``i, j, n, mean_i, mean_j, cov``.
+
+    A vector counts if it has ``width`` elements that are all finite numbers.
+    All ``width * width`` rows are there, with null means if no vector counts
+    and null covariances (divisor n - 1) below two. Every task multiplies its
+    vectors in batches and passes on one table of products about its own mean,
+    row by row, so the rows of all tables are added up in many tasks.
+    """
+    if width < 1:
+        raise ValueError("vectors need a width of 1 at least")
+
+    def merged(one: tuple, other: tuple) -> tuple:
+        """Count, mean and products of two disjoint sets of vectors; the products are all rows, or those of row ``i``."""
+        (n, mean, products, i), (m, mean2, products2, _) = one, other
+        apart = mean2 - mean
+        between = np.outer(apart, apart) if i is None else apart[i] * apart
+        return n + m, mean + apart * (m / (n + m)), products + products2 + between * (n * m / (n + m)), i
+
+    def of_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            vectors = batch.column(0)
+            values = vectors.filter(pc.equal(pc.list_value_length(vectors), width)).flatten()
+            table = values.to_numpy(zero_copy_only=False).astype(float).reshape(-1, width)
+            table = table[np.isfinite(table).all(axis=1)]
+            if len(table):
+                mean = table.mean(axis=0)
+                own = len(table), mean, (table - mean).T @ (table - mean), None
+                total = own if total is None else merged(total, own)
+        if total:
+            n, mean, products, _ = total
+            columns = [np.arange(width, dtype=np.int32), np.full(width, n), [mean.tobytes()] * width, [r.tobytes() for r in products]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["i", "n", "mean", "products"])
+
+    def of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, tuple] = {}
+        for batch in batches:
+            for i, n, mean, products in zip(*[c.to_pylist() for c in batch.columns]):
+                own = n, np.frombuffer(mean), np.frombuffer(products), i
+                totals[i] = merged(totals[i], own) if i in totals else own
+        for n, mean, products, i in totals.values():
+            lists = [pa.array([x], pa.list_(pa.float64())) for x in (mean, products)]
+            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([n]), *lists], ["i", "n", "mean", "products"])
+
+    rows = df.select(F.col(vec_col).cast("array<double>")).mapInArrow(of_vectors, "i int, n long, mean binary, products binary")
+    sums = rows.repartition("i").mapInArrow(of_rows, "i int, n long, mean array<double>, products array<double>")
+    positions = df.sparkSession.range(width).select(F.col("id").cast("int").alias("i")).join(sums, "i", "left")
+    pairs = positions.withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
+    return pairs.select(
+        "i", "j", F.coalesce("n", F.lit(0)).alias("n"),
+        F.get("mean", "i").alias("mean_i"), F.get("mean", "j").alias("mean_j"),
+        F.when(F.col("n") > 1, F.get("products", "j") / (F.col("n") - 1)).alias("cov"),
+    )
+
+
 def column_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Count, mean, min and max of each column in one pass: ``signal, n, mean, min, max``."""
     aggs = []

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from autoscope.operators.neighbours import top_k_partners
 from autoscope.session import shared_dir
 
+# Ids that are ranked together.
+ITEMS_PER_CELL = 1 << 16
+
 
 def fit_als(
     ratings: DataFrame,
@@ -135,6 +138,22 @@ def neighbour_lists(neighbours: DataFrame) -> DataFrame:
     )
 
 
+def popularity_places(ratings: DataFrame) -> DataFrame:
+    """``item_id, place``: 1 for the most-rated item, ties to the smaller id.
+
+    Items are ranked within cells of equal rating count and neighbouring ids;
+    the cells' sizes say how many items come before each.
+    """
+    items = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
+    items = items.withColumn("cell", F.floor(F.col("item_id") / ITEMS_PER_CELL))
+    cells = items.groupBy("n", "cell").agg(F.count(F.lit(1)).alias("size")).toPandas()
+    cells = cells.sort_values(["n", "cell"], ascending=[False, True])
+    cells["before"] = cells["size"].cumsum() - cells["size"]
+    before = ratings.sparkSession.createDataFrame(cells[["n", "cell", "before"]], "n long, cell long, before long")
+    own = F.row_number().over(Window.partitionBy("n", "cell").orderBy("item_id"))
+    return items.withColumn("own", own).join(before, ["n", "cell"]).select("item_id", (F.col("before") + F.col("own")).alias("place"))
+
+
 def hit_report(train: DataFrame, test: DataFrame, neighbours: DataFrame, k: int = 5) -> DataFrame:
     """``users, model_hits, popular_hits``: users whose recommendation list holds an item they rate later.
 
@@ -151,9 +170,7 @@ def hit_report(train: DataFrame, test: DataFrame, neighbours: DataFrame, k: int
     # A pair of the test rows is never one of the training rows, so a match is an unseen item.
     model = trials.join(near, "clicked").join(later, pair, "left_semi").select("user_id").distinct()
 
-    # One row per item of the catalogue: ranking it in one task is a bounded piece of work.
-    order = Window.orderBy(F.desc("n"), "item_id")
-    places = train.groupBy("item_id").agg(F.count(F.lit(1)).alias("n")).select("item_id", F.row_number().over(order).alias("place"))
+    places = popularity_places(train)
     seen = train.select(*pair).distinct().withColumn("seen", F.lit(1)).unionByName(later.withColumn("seen", F.lit(0)))
     # An item is on the popular list if fewer than k unseen ones stand above it.
     above = F.sum("seen").over(Window.partitionBy("user_id").orderBy("place"))

@@ -9,6 +9,8 @@ spread over many tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,16 +105,22 @@ def _acc(prev: str) -> Column:
     )
 
 
-def acceleration(frames: DataFrame, *, keys=("vin",), bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+def acceleration(
+    frames: DataFrame, *, keys=("vin",), bucket_ms: int = DEFAULT_BUCKET_MS, keep_first: bool = False
+) -> DataFrame:
     """Acceleration between consecutive valid speed frames of each series.
 
     The 250 km/h filter runs before the previous frame is chosen. The first
-    frame of a series and equal times give no value. Rows with
-    ``-8 <= acc <= 5`` are kept. Returns ``keys + [ts, carSpeed, acc]``.
+    frame of a series gives no value, or with ``keep_first`` that since speed
+    0 at time 0; equal times give none. Rows with ``-8 <= acc <= 5`` are kept.
+    Returns ``keys + [ts, carSpeed, acc]``.
     """
     keys = list(keys)
     v = valid_speed(frames).select(*keys, "ts", "carSpeed")
     v = with_neighbour(v, keys, ["ts", "carSpeed"], ["ts", "carSpeed"], "_prev", bucket_ms=bucket_ms)
+    if keep_first:
+        start = F.struct(F.lit(0).cast("long").alias("ts"), F.lit(0.0).alias("carSpeed"))
+        v = v.withColumn("_prev", F.coalesce("_prev", start))
     acc = _acc("_prev")
     return (
         v.where(F.col("_prev").isNotNull())
@@ -408,6 +416,26 @@ def daily_metrics(frames: DataFrame) -> DataFrame:
     )
 
 
+def old_and_new_metrics(frames: DataFrame) -> DataFrame:
+    """One day's accelerations and trip distances by two rules: ``metric, new, old``, one value in each row.
+
+    The old rules also count each vehicle's first sample, as if it had stood
+    still at time 0, and take a trip's distance from whole kilometres.
+    """
+    cut = materialize(trips(frames).select("distance_km", "distance_delta"), "day_trips")
+    kinds = [
+        ("accelerate", "new", acceleration(frames), "acc"),
+        ("accelerate", "old", acceleration(frames, keep_first=True), "acc"),
+        ("driveDisPerTrip", "new", cut, "distance_km"),
+        ("driveDisPerTrip", "old", cut, "distance_delta"),
+    ]
+    rows = [
+        df.select(F.lit(metric).alias("metric"), *[(F.col(c) if r == rule else F.lit(None).cast("double")).alias(r) for r in ("new", "old")])
+        for metric, rule, df, c in kinds
+    ]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def first_vehicles(frames: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` smallest distinct vehicle ids (a top-k report)."""
     return frames.select("vin").distinct().orderBy("vin").limit(n)

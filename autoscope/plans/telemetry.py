@@ -365,6 +365,21 @@ def daily_batch(spark: SparkSession, days: dict[str, str], out: str) -> DataFram
     return written.groupBy("day", "metric").agg(F.count("value").alias("n"), F.avg(value).alias("mean"))
 
 
+def old_batch_comparison(spark: SparkSession, days: dict[str, str], out: str) -> DataFrame:
+    """Number and mean of each day's accelerations and trip distances, by today's rules and by the old ones.
+
+    ``days`` is as for ``daily_batch``. A metric without any value on a day has no row.
+    """
+    for day, folder in days.items():
+        values = TM.old_and_new_metrics(cast_signals(spark.read.schema(TELEMETRY).parquet(folder)))
+        values.write.mode("overwrite").parquet(f"{out}/day={day}")
+    written = spark.read.schema("metric string, new double, old double, day date").parquet(out)
+    figures = [f(c) for c in ("new", "old") for f in (F.count, lambda c: F.avg(F.when(~F.isnan(c), F.col(c))))]
+    names = ["n", "mean", "old_n", "old_mean"]
+    found = written.groupBy("day", "metric").agg(*[f.alias(name) for f, name in zip(figures, names)])
+    return found.where((F.col("n") > 0) | (F.col("old_n") > 0))
+
+
 def telemetry_csv_export(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Write the coolant-with-position extract as header CSV, read it back as strings."""
     out = out or job_dir(spark, "coolant_csv")

@@ -6,7 +6,7 @@ from autoscope.session import local_session
 
 TABLES = [
     "telemetry", "vehicle_cells", "ratings", "raters", "movies", "click_messages",
-    "poi_pages", "shops", "area_codes", "geo_responses",
+    "poi_pages", "shops", "area_codes", "geo_responses", "embeddings",
 ]
 
 

@@ -2,8 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from autoscope.operators.neighbours import top_k_partners
+from autoscope.operators.neighbours import RIGHT_BITS, _sorted_blocks, _with_needed, top_k_partners
 
 
 def brute(ids, vecs, k, metric, include_self=True, right_ids=None, right_vecs=None):
@@ -105,3 +106,26 @@ def test_long_vectors_and_mixed_lengths(spark):
     mixed = spark.createDataFrame([(1, [1.0]), (2, [1.0, 2.0])], "item_id bigint, features array<double>")
     with pytest.raises(Exception, match="same length"):
         top_k_partners(mixed).collect()
+
+
+@pytest.mark.parametrize("metric", ["dot", "sum_norm", "cosine"])
+def test_many_blocks_equal_brute_force_and_few_are_searched(spark, metric):
+    rng = np.random.default_rng(5)
+    n = 4000
+    # Lengths differ a hundredfold; for the cosine, directions are spread over a plane.
+    vecs = rng.normal(size=(n, 2 if metric == "cosine" else 5)) * np.exp(rng.normal(size=(n, 1)) * 1.5)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vecs)], "item_id bigint, features array<double>")
+    found = top_k_partners(df, k=5, metric=metric, block=4).toPandas().sort_values(["id", "rank"])
+    norms = np.linalg.norm(vecs, axis=1)
+    scores = vecs @ vecs.T
+    if metric != "dot":
+        scores /= norms[:, None] + norms if metric == "sum_norm" else norms[:, None] * norms
+    assert len(found) == 5 * n
+    assert np.allclose(found["score"].to_numpy().reshape(n, 5), -np.sort(-scores, axis=1)[:, :5])
+
+    vectors = df.select(F.col("item_id").alias("id"), F.col("features").alias("vec"))
+    blocks = _sorted_blocks(vectors, metric, 4)
+    planned = _with_needed(blocks, blocks, 5, metric)
+    groups = blocks.select(F.shiftright("block", RIGHT_BITS)).distinct().count()
+    searched = planned.agg(F.avg(F.size("needed"))).first()[0]
+    assert groups >= 10 and searched < groups / 2, (groups, searched)
