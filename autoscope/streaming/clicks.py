@@ -1,22 +1,25 @@
 """Click stream -> unseen-neighbour recommendations and hourly counts, each message handled once.
 
 The stream reads the message log with a declared schema from the earliest
-message and hands each micro-batch to ``foreachBatch``. There copies of
-messages handled before are dropped, the look-up lists are read
-afresh (so republished lists apply from the next batch without a restart),
-clicks are decoded, rejects go to a quarantine, and results are written to
-a folder named by the batch id. A retried batch overwrites its own folder
+message. Copies of messages handled before are dropped by their offsets,
+which Spark keeps in the query's state, and each micro-batch goes to
+``foreachBatch``. There the look-up lists are read afresh (so republished
+lists apply from the next batch without a restart), clicks are decoded,
+rejects go to a quarantine, and results are written to a folder named by the
+batch id. A retried batch overwrites its own folder
 and the checkpoint records finished batches, so a restart neither loses nor
 repeats a row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from autoscope.operators import clicks as C
 from autoscope.operators import recommend as M
@@ -25,6 +28,7 @@ from autoscope.sources.tables import CLICK_MESSAGES
 # Intake cap of the click stream: records per second per log partition.
 MAX_RATE_PER_PARTITION = 8000
 BATCH_SECONDS = 5
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def single_file_glob(path: str) -> str:
@@ -33,6 +37,16 @@ def single_file_glob(path: str) -> str:
     return f"{p[:-1]}[{p[-1]}]"
 
 
+def intake_options(
+    fmt: str, options: dict | None = None, log_partitions: int = 1, files_per_trigger: int | None = None
+) -> dict:
+    """Source options that start at the earliest message and cap a micro-batch, unless ``options`` says otherwise."""
+    if fmt == "kafka":
+        most = MAX_RATE_PER_PARTITION * BATCH_SECONDS * log_partitions
+        return {"startingOffsets": "earliest", "maxOffsetsPerTrigger": str(most)} | (options or {})
+    return ({"maxFilesPerTrigger": str(files_per_trigger)} if files_per_trigger else {}) | (options or {})
+
+
 def read_click_stream(
     spark: SparkSession,
     path: str | None = None,
@@ -49,17 +63,13 @@ def read_click_stream(
     files per trigger.
     """
     r = spark.readStream.format(fmt)
-    opts = dict(options or {})
+    opts = intake_options(fmt, options, log_partitions, files_per_trigger)
     if fmt == "kafka":
-        opts.setdefault("startingOffsets", "earliest")
-        opts.setdefault("maxOffsetsPerTrigger", str(MAX_RATE_PER_PARTITION * BATCH_SECONDS * log_partitions))
         s = r.options(**opts).load()
         return s.select(
             "topic", "partition", "offset", F.col("key").cast("string").alias("key"),
             F.col("value").cast("string").alias("value"), "timestamp",
         )
-    if files_per_trigger:
-        opts.setdefault("maxFilesPerTrigger", str(files_per_trigger))
     return r.schema(CLICK_MESSAGES).options(**opts).load(path)
 
 
@@ -72,38 +82,71 @@ def recommend_batch(
     return recs, C.rejected_clicks(messages)
 
 
+class NewOffsets(StatefulProcessor):
+    """Lets each message of a log partition through once.
+
+    The offsets seen so far are kept as intervals. A log is read almost in
+    order, so they grow together: the state is about one interval for each
+    gap that is still open, however many messages or batches there were.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getValueState("seen", "starts array<long>, ends array<long>")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        intervals = self.seen.get() if self.seen.exists() else ([], [])
+        starts, ends = (np.array(x, np.int64) for x in intervals)
+        for frame in rows:
+            frame = frame.drop_duplicates("offset")
+            offsets = frame["offset"].to_numpy()
+            before = np.searchsorted(starts, offsets, "right")
+            fresh = offsets > np.concatenate(([np.iinfo(np.int64).min], ends))[before]
+            starts, ends = joined_intervals(np.concatenate((starts, offsets[fresh])), np.concatenate((ends, offsets[fresh])))
+            yield frame[fresh]
+        self.seen.update((starts.tolist(), ends.tolist()))
+
+
+def joined_intervals(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Disjoint intervals of whole numbers in order, with neighbours made one."""
+    order = np.argsort(starts)
+    starts, ends = starts[order], ends[order]
+    apart = starts[1:] > ends[:-1] + 1
+    return starts[np.concatenate(([True], apart))[: len(starts)]], ends[np.concatenate((apart, [True]))[: len(ends)]]
+
+
+def new_messages(messages: DataFrame) -> DataFrame:
+    """The stream ``messages`` without copies of messages that it has had before, however late they come."""
+    return messages.groupBy("topic", "partition").transformWithStateInPandas(NewOffsets(), messages.schema, "append", "none")
+
+
 def start_handling_once(
     messages: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, *, available_now: bool = False
 ) -> StreamingQuery:
     """Call ``handle(new_messages, batch_id)`` for each micro-batch, with every message in one batch only.
 
-    However late a message or a copy of one arrives, it counts once: the keys
-    of handled messages are kept beside the checkpoint, in a folder for each
-    batch, and looked up by offset range. A batch may be handled again after
-    a failure, so ``handle`` must overwrite what it wrote under the same id.
+    Spark keeps the offsets of handled messages in the query's own state, so
+    late messages count and late copies don't, also after a restart. A batch
+    may be handled again after a failure, with the same messages, so
+    ``handle`` must overwrite what it wrote under the same id.
     """
-    handled = f"{checkpoint.rstrip('/')}-handled"
-    keys = messages.select(*C.MESSAGE_KEY)
-    nothing = messages.sparkSession.createDataFrame([], keys.schema)
-    # A batch that never runs: the folder can be read from the start.
-    nothing.write.mode("overwrite").parquet(f"{handled}/batch_id=-1")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        span = batch.agg(F.min("offset"), F.max("offset")).first()
-        # A batch that is run again must not see its own earlier attempt.
-        earlier = spark.read.schema("topic string, partition int, offset long, batch_id long").parquet(handled)
-        earlier = earlier.where((F.col("batch_id") != batch_id) & F.col("offset").between(span[0], span[1]))
-        fresh = batch.dropDuplicates(C.MESSAGE_KEY).join(earlier, C.MESSAGE_KEY, "left_anti").persist()
+        batch.persist()
         try:
-            handle(fresh, batch_id)
-            fresh.select(*C.MESSAGE_KEY).write.mode("overwrite").parquet(f"{handled}/batch_id={batch_id}")
+            handle(batch, batch_id)
         finally:
-            fresh.unpersist()
+            batch.unpersist()
 
-    w = messages.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    w = new_messages(messages).writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=f"{BATCH_SECONDS} seconds")
-    return w.start()
+    conf = messages.sparkSession.conf
+    before = conf.get(STATE_STORE, None)
+    # State of one's own needs this store; a query takes the setting when it starts.
+    conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return w.start()
+    finally:
+        conf.set(STATE_STORE, before) if before else conf.unset(STATE_STORE)
 
 
 def start_recommendation_stream(

@@ -1,5 +1,8 @@
 """The click stream delivers every message once, however late it or a copy of it arrives."""
 
+import numpy as np
+import pandas as pd
+
 from autoscope.operators import clicks as C
 from autoscope.operators import recommend as M
 from autoscope.sources.tables import read_table
@@ -55,3 +58,37 @@ def test_vehicle_state_over_late_files_and_a_restart(spark, sf0001, tmp_path):
         V.start_state_stream(stream, states, mark, available_now=True).awaitTermination()
     got = V.current_states(spark.read.parquet(states))
     assert sorted(map(str, got.collect())) == sorted(map(str, vehicle_state(frames).collect()))
+
+
+def test_intake_is_capped_by_partitions_or_files():
+    assert S.intake_options("kafka", log_partitions=3) == {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "120000"}
+    assert S.intake_options("kafka", {"startingOffsets": "latest"})["startingOffsets"] == "latest"
+    assert S.intake_options("parquet", files_per_trigger=2) == {"maxFilesPerTrigger": "2"}
+    assert S.intake_options("parquet") == {}
+
+
+class Held:
+    """A value that a stateful operator keeps, without a stream around it."""
+
+    value = None
+
+    def exists(self):
+        return self.value is not None
+
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def test_handled_offsets_are_few_intervals_after_many_batches():
+    filter_ = S.NewOffsets()
+    filter_.seen = Held()
+    offsets = np.random.default_rng(4).permutation(np.arange(-50, 5000))
+    passed = []
+    for batch in np.array_split(np.concatenate((offsets, offsets[::7], offsets)), 300):
+        frames = [pd.DataFrame({"offset": part}) for part in np.array_split(batch, 2)]
+        passed += [o for f in filter_.handleInputRows(("log", 0), iter(frames), None) for o in f["offset"]]
+    assert sorted(passed) == sorted(offsets)
+    assert filter_.seen.value == ([-50], [4999])
