@@ -174,6 +174,24 @@ def _close_trips(starts: DataFrame, maxima: DataFrame, replace_small_end: bool)
     )
 
 
+def driving_frames(frames: DataFrame, *, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Frames of a drive, with ``next_m``, the odometer of the vehicle's next flag or odometer frame.
+
+    Both that value and the frame's flag are neither null nor 0.
+    """
+    f = frames.where(F.col("ts").isNotNull() & (F.col(FLAG).isNotNull() | F.col(MILEAGE).isNotNull())).select(
+        "vin", "ts", MILEAGE, FLAG
+    )
+    f = with_neighbour(f, ["vin"], ["ts", MILEAGE, FLAG], [MILEAGE], "_nx", direction="next", bucket_ms=bucket_ms)
+    f = f.withColumn("next_m", F.col(f"_nx.{MILEAGE}")).drop("_nx")
+    kept = f.where(
+        F.col("next_m").isNotNull() & (F.col("next_m") != 0) & F.col(FLAG).isNotNull() & (F.col(FLAG) != 0)
+    )
+    # What follows reads these frames twice (rows and bucket edges); a written copy
+    # computes them once and cuts their lineage.
+    return materialize(kept, "trip_frames")
+
+
 def trips(frames: DataFrame, *, gap_ms: int = TRIP_GAP_MS, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Driving trips from flag and odometer frames.
 
@@ -187,17 +205,7 @@ def trips(frames: DataFrame, *, gap_ms: int = TRIP_GAP_MS, bucket_ms: int = DEFA
     Returns ``vin, start_ts, end_ts, start_km, end_km, minutes, distance_km,
     distance_delta`` (the last is the whole-km difference / 1000).
     """
-    f = frames.where(F.col("ts").isNotNull() & (F.col(FLAG).isNotNull() | F.col(MILEAGE).isNotNull())).select(
-        "vin", "ts", MILEAGE, FLAG
-    )
-    f = with_neighbour(f, ["vin"], ["ts", MILEAGE, FLAG], [MILEAGE], "_nx", direction="next", bucket_ms=bucket_ms)
-    f = f.withColumn("next_m", F.col(f"_nx.{MILEAGE}")).drop("_nx")
-    kept = f.where(
-        F.col("next_m").isNotNull() & (F.col("next_m") != 0) & F.col(FLAG).isNotNull() & (F.col(FLAG) != 0)
-    )
-    # The next step reads `kept` twice (rows and bucket edges); a written copy
-    # computes the first step once and cuts its lineage.
-    kept = materialize(kept, "trip_frames")
+    kept = driving_frames(frames, bucket_ms=bucket_ms)
     kept = with_neighbour(kept, ["vin"], ["ts", MILEAGE, FLAG, "next_m"], ["ts", "next_m"], "_pv", bucket_ms=bucket_ms)
     starts = kept.where(F.col("_pv").isNull() | ((F.col("ts") - F.col("_pv.ts")) > gap_ms)).select(
         "vin",
@@ -206,8 +214,12 @@ def trips(frames: DataFrame, *, gap_ms: int = TRIP_GAP_MS, bucket_ms: int = DEFA
         F.col("_pv.ts").alias("prev_end_ts"),
         (F.col("_pv.next_m") / F.lit(1000.0)).alias("prev_end_km"),
     )
-    t = _close_trips(starts, vehicle_maxima(frames), replace_small_end=True)
-    return t.select(
+    return closed_trips(_close_trips(starts, vehicle_maxima(frames), replace_small_end=True))
+
+
+def closed_trips(ends: DataFrame) -> DataFrame:
+    """Trips with their duration and distance, from ``vin, start_ts, end_ts, start_km, end_km``."""
+    return ends.select(
         "vin",
         "start_ts",
         "end_ts",

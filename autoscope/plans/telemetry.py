@@ -17,6 +17,7 @@ from autoscope.functions.registry import register_time_functions
 from autoscope.operators import histogram as H
 from autoscope.operators import telemetry as TM
 from autoscope.operators.nearest import nearest_place
+from autoscope.operators.trip_log import add_day, current_trips
 from autoscope.session import job_dir, materialize
 from autoscope.sources.files import read_merged_parquet
 from autoscope.sources.tables import TELEMETRY, read_table, table_path
@@ -365,6 +366,13 @@ def daily_batch(spark: SparkSession, days: dict[str, str], out: str) -> DataFram
     return written.groupBy("day", "metric").agg(F.count("value").alias("n"), F.avg(value).alias("mean"))
 
 
+def trip_table_by_day(spark: SparkSession, days: dict[str, str], store: str) -> DataFrame:
+    """The trip table after one run for each day's folder, in the order of the names in ``days``."""
+    for day, folder in sorted(days.items()):
+        add_day(cast_signals(spark.read.schema(TELEMETRY).parquet(folder)), store, day)
+    return current_trips(spark, store)
+
+
 def old_batch_comparison(spark: SparkSession, days: dict[str, str], out: str) -> DataFrame:
     """Number and mean of each day's accelerations and trip distances, by today's rules and by the old ones.
 
