@@ -94,11 +94,8 @@ def clean_documents(
             "n_words": F.size(words).cast("long"),
             "word_chars": F.length(F.array_join(words, "")).cast("long"),
             "n_symbols": (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))).cast("long"),
-            # The low bits of a window's key hold its place, the others its hash.
-            "_places": F.expr("shiftleft(1L, CAST(ceil(log2(size(_words) + 1)) AS int))"),
         }
     )
-    places = F.col("_places")
     # Sorted, equal windows are neighbours, by place.
     out = out.withColumn(
         "_windows",
@@ -106,7 +103,7 @@ def clean_documents(
             F.slice(
                 F.transform(
                     words,
-                    lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).bitwiseAND(-places).bitwiseOR(i),
+                    lambda w, i: F.struct(F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.alias("place")),
                 ),
                 F.lit(1),
                 F.greatest(F.size(words) - 2, F.lit(0)),
@@ -114,17 +111,9 @@ def clean_documents(
         ),
     )
     windows = F.col("_windows")
-    # Equal neighbours differ in the place bits alone.
-    twin = lambda x, y: F.coalesce(x.bitwiseXOR(y).between(F.lit(0), places - 1), F.lit(False))
+    twin = lambda x, i: F.coalesce(x["hash"] == F.get(windows, i)["hash"], F.lit(False))
     out = out.withColumn(
-        "_starts",
-        F.transform(
-            F.filter(
-                windows,
-                lambda x, i: twin(x, F.get(windows, i + 1)) | twin(x, F.get(windows, i - 1)),
-            ),
-            lambda x: x.bitwiseAND(places - 1).cast("int"),
-        ),
+        "_starts", F.transform(F.filter(windows, lambda x, i: twin(x, i + 1) | twin(x, i - 1)), lambda x: x["place"])
     ).withColumn("_fails", F.transform("_lines", line_fails))
     lines, fails = F.col("_lines"), F.col("_fails")
     lost = F.array_join(F.filter(lines, lambda x, i: F.get(fails, i)), "\n")
@@ -135,7 +124,7 @@ def clean_documents(
             "clean_text": F.array_join(F.filter(lines, lambda x, i: ~F.get(fails, i)), "\n"),
             "lost_words": F.when(F.array_contains(fails, True), _count(lost, WORD)).otherwise(0).cast("long"),
         }
-    ).drop("_words", "_lines", "_starts", "_fails", "_windows", "_places")
+    ).drop("_words", "_lines", "_starts", "_fails", "_windows")
     n_words = F.col("n_words")
     return out.withColumn(
         "base_failed", (n_words < min_words) | (F.col("n_repeat_words") > n_words * F.lit(max_repeated))

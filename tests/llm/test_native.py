@@ -160,3 +160,9 @@ def test_site_lines_on_few_pages_go_and_text_of_near_copies_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
     got = {r.doc_id: r.text for r in line_dedup.drop_site_lines(docs).collect()}
     assert got == {i: text.removesuffix("\nShare this page") for i, _, text in rows}
+
+
+def test_a_long_text_of_distinct_words_repeats_none(spark):
+    row = spark.range(1).selectExpr("array_join(sequence(1, 1000000), ' ') || ' 5 6 7' AS text")
+    found = quality.clean_documents(row).select("n_words", "n_repeat_words").first()
+    assert tuple(found) == (1_000_003, 6)
