@@ -122,6 +122,13 @@ def _with_needed(left: DataFrame, right: DataFrame, k: int, metric: str) -> Data
     # Four numbers for a block of vectors: 16 MB for a billion.
     ends = right.select("block", "low", "high", F.size("ids").alias("n")).orderBy("low", "block").toArrow()
     block, low, high, sizes = (ends[c].to_numpy() for c in ends.column_names)
+    if len(block) <= 1 << RIGHT_BITS:
+        # A task can search all of so few, and skips what it needn't score by itself.
+        groups = F.array(*[F.lit(int(g)) for g in np.unique(block >> RIGHT_BITS)]).cast("array<long>")
+        floors = F.transform("places", lambda _: F.lit(float("-inf")))
+        # Columns of their own, since both sides may be the same table.
+        own = [F.col(c).alias(c) for c in left.columns]
+        return left.select(*own).withColumns({"floors": floors, "needed": groups})
     # The longest vectors are likely partners of all; for the cosine, some of every direction are.
     enough = int(np.searchsorted(np.cumsum(sizes), SEEDS)) + 1
     likely = block[:enough] if metric != "cosine" else block[:: max(1, len(block) // max(8, enough))]
