@@ -8,10 +8,10 @@
    are dropped. What hangs together then is a cluster: all links are inside
    clusters.
 4. The texts of clusters are compared in full. A cluster too large for one
-   task is cut into blocks, twice with different cuts, which joins nearly all
-   of it; whatever is then outside its largest part is compared with every
-   block, so no link is lost and the work stays near linear unless a cluster
-   has few links.
+   task is cut into blocks, twice with different cuts, which joins most of what
+   is linked. Links between the parts that are left can only join texts that
+   share one of their rarest shingles, so only such texts meet again. Pages of
+   one template share frequent shingles only and don't.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ SKETCH_SHARE = 0.5
 # 8 MB.
 FILTER_BITS = 1 << 26
 BLOCK_DOCS, BLOCK_SHINGLES = 1024, 1_000_000
+# Shingles are counted in so many slots, whatever their number (8 MB).
+COUNT_SLOTS = 1 << 20
 
 
 def band_count(similarity: float) -> int:
@@ -128,6 +130,62 @@ def linked_labels(sets: list[np.ndarray], similarity: Fraction) -> np.ndarray:
         labels = lower
 
 
+def _shingle_sets(batch: pa.RecordBatch, shingle: int) -> Iterator[np.ndarray]:
+    for part in slices(batch, "text"):
+        words = hash_words(text_bytes(part.column("text")))
+        yield from (shingle_set(words.hashes[a:b], shingle) for a, b in zip(words.first, words.first[1:]))
+
+
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (mix(shingles) % np.uint64(COUNT_SLOTS)).astype(np.int64)
+
+
+def rarest(shingles: np.ndarray, counts: np.ndarray, similarity: Fraction) -> np.ndarray:
+    """So many of a set's rarest shingles that every set similar enough has one of them among its own rarest.
+
+    Two such sets share at least the threshold's part of either one. Were all
+    shared shingles outside the rarest ones of one set, too few would be left.
+    This holds for any order that all sets are sorted by, so shared slots of
+    ``counts`` cost time but no link.
+    """
+    n = len(shingles)
+    least = -(-n * similarity.numerator // similarity.denominator)
+    return shingles[np.lexsort((shingles, counts[_slots(shingles)]))[: n - least + 1]]
+
+
+def _rare_shingles(texts: DataFrame, shingle: int, similarity: Fraction) -> DataFrame:
+    """``id, part, component, size, rare`` for the rows ``id, part, component, text``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNT_SLOTS, np.int64)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                total += np.bincount(_slots(np.concatenate(list(_shingle_sets(part, shingle)))), minlength=COUNT_SLOTS)
+        used = np.flatnonzero(total)
+        for a in range(0, len(used), 100_000):
+            own = used[a : a + 100_000]
+            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(total[own])], ["slot", "n"])
+
+    found = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNT_SLOTS, np.int64)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(counts)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                sets = list(_shingle_sets(part, shingle))
+                rare = [rarest(own, shared.value, similarity).view(np.int64) for own in sets]
+                yield pa.RecordBatch.from_arrays(
+                    [*part.select(["id", "part", "component"]).columns, pa.array([len(x) for x in sets], pa.int64()), pa.array(rare, pa.list_(pa.int64()))],
+                    ["id", "part", "component", "size", "rare"],
+                )
+
+    return texts.select("id", "part", "component", "text").mapInArrow(
+        pick, "id long, part long, component long, size long, rare array<long>"
+    )
+
+
 def _link_groups(rows: DataFrame, shingle: int, similarity: Fraction) -> DataFrame:
     """``id, root`` for the rows ``group, id, text``: the lowest id linked within the group."""
 
@@ -138,9 +196,7 @@ def _link_groups(rows: DataFrame, shingle: int, similarity: Fraction) -> DataFra
             order = np.argsort(own, kind="stable")
             sets: list[np.ndarray] = []
             for batch in table.select(["text"]).combine_chunks().to_batches():
-                for part in slices(batch, "text"):
-                    words = hash_words(text_bytes(part.column("text")))
-                    sets += [shingle_set(words.hashes[a:b], shingle) for a, b in zip(words.first, words.first[1:])]
+                sets += _shingle_sets(batch, shingle)
             own = own[order]
             ids.append(own)
             roots.append(own[linked_labels([sets[i] for i in order], similarity)])
@@ -237,7 +293,7 @@ def near_duplicates(
     roots = materialize(linked(texts, _blocks(1, F.col("blocks"))), "links")
     large = texts.where("blocks > 1")
     if large.limit(1).count():
-        roots = _join_blocks(large, roots, linked)
+        roots = _join_blocks(large, roots, linked, shingle, exact)
     found = (
         signed.select("id", "n_shingles", "digest")
         .join(lowest, "digest", "left")
@@ -249,29 +305,51 @@ def near_duplicates(
     )
 
 
-def _join_blocks(large: DataFrame, roots: DataFrame, linked) -> DataFrame:
+def _join_blocks(large: DataFrame, roots: DataFrame, linked, shingle: int, similarity: Fraction) -> DataFrame:
     """``roots`` with the parts of clusters that were cut into blocks joined over all their links."""
     again = materialize(linked(large, F.lit("again"), _blocks(2, F.col("blocks"))), "links")
     parts = materialize(connected_components(roots.unionByName(again), "id", "root"), "parts")
-    placed = large.select("id", "component", "blocks").join(parts.withColumnRenamed("component", "part"), "id")
-    by_part = placed.groupBy("component", "part").count()
-    main = by_part.groupBy("component").agg(F.max_by("part", F.struct("count", "part")).alias("main"))
-    outside = placed.join(main, "component").where("part != main").select("id", "component")
-    visits = outside.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("visits"))
-    # Every block meets every block of the documents outside the largest part.
-    home = large.join(visits, "component").withColumn("block", _blocks(3, F.col("blocks")))
-    home = home.withColumn("visit", F.explode(F.sequence(F.lit(0).cast("long"), F.col("visits") - 1)))
-    guests = large.join(outside.select("id"), "id").join(visits, "component")
-    guests = guests.withColumn("visit", _blocks(4, F.col("visits"))).withColumn("own", _blocks(3, F.col("blocks")))
-    guests = guests.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).where("block != own")
-    met = home.select("id", "component", "text", "block", "visit").unionByName(
-        guests.select("id", "component", "text", "block", "visit")
-    )
-    last = materialize(linked(met, F.lit("last"), "block", "visit"), "links")
+    placed = large.select("id", "component").join(parts.select("id", F.col("component").alias("part")), "id")
+    divided = placed.groupBy("component").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a != b")
+    open_ids = placed.join(divided.select("component"), "component", "left_semi").select("id", "part")
+    texts = materialize(large.select("id", "component", "text").join(open_ids, "id"), "divided_clusters")
+    met = _meetings(_rare_shingles(texts, shingle, similarity))
+    last = linked(texts.select("id", "text").join(met, "id"), "block", "visit")
+    last = materialize(last, "links")
     joined = connected_components(parts.select("id", F.col("component").alias("root")).unionByName(last), "id", "root")
     return joined.withColumnRenamed("component", "root")
 
 
+def _meetings(rare: DataFrame) -> DataFrame:
+    """``id, component, block, visit``: groups in which texts of different parts meet if they share a rare shingle.
+
+    The texts with one shingle are cut into blocks. Those outside their
+    largest part also visit every other block.
+    """
+    share = F.greatest(F.lit(1 / BLOCK_DOCS), F.col("size") / BLOCK_SHINGLES)
+    holders = rare.select("id", "part", share.alias("share"), F.col("component").alias("cluster"), F.explode("rare").alias("rare"))
+    holders = materialize(holders.select("id", "part", "share", F.xxhash64("cluster", "rare").alias("component")), "rare_shingles")
+    by_part = holders.groupBy("component", "part").agg(
+        F.sum("share").alias("share"), F.bit_xor(F.xxhash64("id")).alias("a"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("b")
+    )
+    shared = by_part.groupBy("component").agg(
+        F.count("*").alias("parts"),
+        F.max_by("part", F.struct("share", "part")).alias("main"),
+        F.ceil(F.sum("share")).alias("blocks"),
+        F.greatest(F.ceil(F.sum("share") - F.max("share")), F.lit(1)).alias("visits"),
+        F.bit_xor("a").alias("a"),
+        F.bit_xor("b").alias("b"),
+    ).where("parts > 1")
+    # Copies share many rare shingles; the same texts need to meet once.
+    once = shared.groupBy("a", "b").agg(F.min(F.struct("component", "main", "blocks", "visits")).alias("x")).select("x.*")
+    members = holders.join(materialize(once, "shared_shingles"), "component").withColumn("own", _blocks(3, F.col("blocks")))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    home = members.select("id", "component", F.col("own").alias("block"), every("visits").alias("visit"))
+    guests = members.where("part != main and blocks > 1").withColumn("visit", _blocks(4, F.col("visits")))
+    guests = guests.select("id", "component", "own", "visit", every("blocks").alias("block")).where("block != own")
+    return home.unionByName(guests.drop("own"))
+
+
 def document_copies(spark: SparkSession, base: str) -> DataFrame:
     """The group of copies that every document belongs to, on three-word shingles."""
     docs = spark.read.parquet(f"{base}/documents.parquet")

@@ -109,6 +109,24 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_pages_of_one_template_are_not_all_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", 50)
+    met = []
+    meetings = near_duplicates._meetings
+    monkeypatch.setattr(near_duplicates, "_meetings", lambda rare: met.append(meetings(rare)) or met[-1])
+    for pages in (300, 900):
+        rng = random.Random(pages)
+        say = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+        frame = say(145)
+        texts = [f"{frame} {say(55)}" for _ in range(pages)]
+        texts += [f"{t} end" for t in texts[:40]]
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        found = near_duplicates.near_duplicates(docs, shingle=3, similarity=0.85).collect()
+        assert {r.doc_id: r.component_id for r in found} == {i: i % pages for i in range(pages + 40)}
+        # Only copies that two cuts into blocks kept apart meet again, each pair once or twice.
+        assert met.pop().count() <= 4 * 40
+
+
 def test_benchmark_items_are_found(spark):
     rng = random.Random(4)
     say = lambda n: [f"é{rng.randrange(3000)}ß" for _ in range(n)]
