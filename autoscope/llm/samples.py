@@ -17,7 +17,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: d
     ``labels`` has ``doc_id`` and the column ``label``. Ids are chosen before
     any text is read; the chosen ones are bounded by ``per_label``, so they
     are sent to every executor. A frequent label is first thinned out in many
-    tasks.
+    tasks. Of documents that share an id, the one whose text sorts first is
+    taken; null ids and null texts are left out.
     """
     order = F.xxhash64("doc_id"), F.col("doc_id")
     part = F.pmod(F.hash("doc_id", F.lit("part")), F.lit(64))
@@ -28,10 +29,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: d
     chosen = (
         labels.where(F.col(label).isNotNull() & ~held_out())
         .select("doc_id", label)
+        .distinct()
         .withColumn("_n", F.row_number().over(Window.partitionBy(label, part).orderBy(*order)))
         .where(F.col("_n") <= top)
         .withColumn("_n", F.row_number().over(Window.partitionBy(label).orderBy(*order)))
         .where(F.col("_n") <= most)
         .select("doc_id", F.col(label).alias("label"))
     )
-    return docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id").select("text", "label")
+    found = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id")
+    return found.groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("text", "label")

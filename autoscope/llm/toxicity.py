@@ -86,15 +86,16 @@ def _swaps(features: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray, flo
     out = []
     present = np.bincount(np.concatenate(features), minlength=1 << BUCKET_BITS)
     for group in IDENTITY_TERMS:
-        own = [x for x, _ in word_features(text_bytes(pa.array(group)))]
+        # A short term is its own beginning, so its feature counts several times.
+        own = [dict(zip(x.tolist(), n.tolist())) for x, n in word_features(text_bytes(pa.array(group)))]
         whole = [int(hash_words(text_bytes(pa.array([t])), PUNCTUATION).hashes[0] >> np.uint64(64 - BUCKET_BITS)) for t in group]
         for a, at in zip(own, whole):
             if not present[at]:
                 continue
             for b in own:
-                changed = np.setxor1d(a, b)
-                if len(changed):
-                    out.append((changed, np.where(np.isin(changed, a), 1.0, -1.0), present[at] / len(features)))
+                change = {x: a.get(x, 0) - b.get(x, 0) for x in sorted(a.keys() | b.keys()) if a.get(x, 0) != b.get(x, 0)}
+                if change:
+                    out.append((np.array(list(change)), np.array(list(change.values()), float), present[at] / len(features)))
     return out
 
 
@@ -132,7 +133,7 @@ def fit(
         error = (1 / (1 + np.exp(-np.clip(logits, -30, 30))) - y) * share
         slope = np.append(np.bincount(column, error[row] * times, len(used)), error.sum())
         for c, d, n in swaps:
-            slope[c] += 2 * fairness * n / swapped * (d @ ahead[c]) * d / max(len(c), 1)
+            slope[c] += 2 * fairness * n / swapped * (d @ ahead[c]) * d / max(d @ d, 1)
         moved = ahead - rate * slope
         new = np.sign(moved) * np.maximum(np.abs(moved) - rate * small, 0)
         following = (1 + np.sqrt(1 + 4 * momentum**2)) / 2

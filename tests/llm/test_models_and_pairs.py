@@ -7,9 +7,10 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from autoscope.llm import decontamination, language, main_text, near_duplicates, packing, toxicity
+from autoscope.llm import decontamination, language, main_text, near_duplicates, packing, samples, toxicity
 from autoscope.llm.components import connected_components
 from autoscope.llm.hashing import hash_words, text_bytes
 
@@ -63,6 +64,45 @@ def test_toxicity_ignores_which_group_is_named():
     assert fair[0] < 0.5 and fair[1] < 0.5 < fair[2] and fair[3] < 0.5 and fair[3] == fair[4]
 
 
+@pytest.mark.parametrize("named,other", [("men", "women"), ("gay", "lesbian"), ("jews", "buddhists"), ("woman", "man")])
+def test_toxicity_penalty_narrows_the_gap_between_terms(named, other):
+    # Made-up sentences: insults are toxic, and they name one group more often than the other.
+    rng = random.Random(8)
+    texts, labels = [], []
+    for i in range(600):
+        words = [f"w{rng.randrange(300)}" for _ in range(12)] + ["idiots"] * (i % 2 and rng.random() < 0.8)
+        words.append(named if rng.random() < (0.7 if i % 2 else 0.1) else other if rng.random() < 0.5 else "people")
+        rng.shuffle(words)
+        texts.append(" ".join(words))
+        labels.append(i % 2)
+    said = text_bytes(pa.array([f"the {named} live here", f"the {other} live here"]))
+    fair, free = (np.ptp(toxicity.fit(iter(texts), labels, fairness=f).scores(said)) for f in (2.0, 0.0))
+    assert fair < free / 2
+
+
+def test_toxicity_of_odd_rows(spark, docs):
+    from tests.conftest import data_root
+
+    labels = spark.read.parquet(f"{data_root()}/sf0.01/labels.parquet")
+    model = toxicity.learn_toxicity(docs, labels)
+    odd = spark.createDataFrame([(i % 4, t, "x") for i, t in enumerate(ODD + ODD)], "doc_id long, text string, score string")
+    found = toxicity.score_toxicity(odd, model).collect()
+    assert len(found) == 2 * len(ODD) and all(0 <= r.score <= 1 for r in found)
+    assert toxicity.score_toxicity(odd.limit(0), model).count() == 0
+    assert toxicity.learn_toxicity(docs.limit(0), labels) is None
+
+
+def test_samples_are_bounded_if_ids_repeat(spark):
+    rows = [(1, f"text {i}") for i in range(3000)] + [(i, f"own {i}") for i in range(2, 40)] + [(None, "none"), (50, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.select("doc_id", F.lit("a").alias("kind"))
+    found = samples.labelled_sample(docs, labels, "kind", 20).collect()
+    # The document without a text may be among the chosen ones.
+    assert 19 <= len(found) <= 20 and len({r.text for r in found}) == len(found)
+    everything = {r.text for r in samples.labelled_sample(docs, labels, "kind", 100).collect()}
+    assert "text 0" in everything and not everything & {"text 1", "none"}
+
+
 def test_components(spark):
     rng = random.Random(2)
     edges = [(i, i + 1) for i in range(30)] + [(100, 100)] + [(rng.randrange(200, 260), rng.randrange(200, 260)) for _ in range(40)]
