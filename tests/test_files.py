@@ -60,3 +60,25 @@ def test_database_reads_are_split_evenly(spark):
     assert "*Not(EqualTo(dealer,true))" in ids._jdf.queryExecution().toString()
     append_jdbc(shops.where("id = 'far'"), url, "PLACES", driver)
     assert read_jdbc_partitioned(spark, url, "PLACES", "lat", 4, driver).count() == len(rows) + 1
+
+
+def test_database_rows_of_a_repeated_task_are_added_once(spark):
+    from autoscope.sources.files import ROW_NUMBER, append_jdbc, insert_staged, stage_rows
+
+    url, driver = "jdbc:derby:memory:appends;create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    # Made up for the test: equal rows are rows of their own.
+    rows = spark.createDataFrame([("a", 1.5), ("a", 1.5), ("b", None), (None, 2.0)], "name string, lat double").coalesce(1)
+    rows.limit(1).write.jdbc(url, "SPOTS", properties=driver)
+    append_jdbc(rows, url, "SPOTS", driver)
+    read = lambda: sorted(map(str, spark.read.jdbc(url, "SPOTS", properties=driver).collect()))
+    once = sorted(map(str, rows.collect() + rows.limit(1).collect()))
+    assert read() == once
+    numbered = rows.withColumn(ROW_NUMBER, F.monotonically_increasing_id())
+    stage_rows(numbered, url, "SPOTS_AGAIN", driver)
+    stage_rows(numbered.where(f"{ROW_NUMBER} < 2"), url, "SPOTS_AGAIN", driver)
+    insert_staged(rows, url, "SPOTS", "SPOTS_AGAIN", driver)
+    assert read() == sorted(once + list(map(str, rows.collect())))
+    append_jdbc(rows.limit(0), url, "SPOTS", driver)
+    assert len(read()) == 9
+    tables = spark.read.format("jdbc").options(url=url, query="SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLETYPE = 'T'", **driver)
+    assert {r[0] for r in tables.load().collect()} == {"SPOTS", "SPOTS_AGAIN"}
