@@ -29,10 +29,15 @@ TIME_PARTS = {
 
 
 def register_time_functions(spark: SparkSession) -> list[str]:
-    """Register ``getYear``, ``getMonth``, ``getDay``, ``getHour``: text -> int."""
+    """Register ``getYear``, ``getMonth``, ``getDay``, ``getHour``: text -> int.
+
+    They take the place of functions that had these names before.
+    """
     for name, part in TIME_PARTS.items():
+        # A function in Python can't be replaced by one in SQL, only dropped.
+        spark.sql(f"DROP TEMPORARY FUNCTION IF EXISTS {name}")
         spark.sql(
-            f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(t STRING) RETURNS INT "
+            f"CREATE TEMPORARY FUNCTION {name}(t STRING) RETURNS INT "
             f"RETURN CASE WHEN t RLIKE '{TIME_TEXT_PATTERN}' "
             f"THEN {part}(to_timestamp_ntz(t, '{TIME_TEXT_FORMAT}')) END"
         )

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from autoscope.functions.registry import register_functions, split_by_format, unsplit_records
+from autoscope.functions.registry import register_functions, register_time_functions, split_by_format, unsplit_records
 from autoscope.operators.histogram import vector_moments
 from autoscope.operators.recommend import popularity_places
 from autoscope.operators.telemetry import acceleration
@@ -68,3 +68,9 @@ def test_places_equal_a_global_rank(spark):
     found = popularity_places(spark.createDataFrame([(i,) for i in items], "item_id long"))
     ranked = sorted(set(items), key=lambda i: (-items.count(i), i))
     assert {r.item_id: r.place for r in found.collect()} == {i: n + 1 for n, i in enumerate(ranked)}
+
+
+def test_time_functions_take_the_place_of_functions_with_their_names(spark):
+    register_functions(spark, {"getYear": lambda text: -1})
+    register_time_functions(spark)
+    assert spark.sql("SELECT getYear('2026-05-01 10:00:00')").first()[0] == 2026
