@@ -14,8 +14,12 @@ from autoscope.streaming import vehicles as V
 def hourly_click_trends(spark: SparkSession, base: str) -> DataFrame:
     """The fifty most clicked items of every hour, from the click log read as a stream."""
     out = job_dir(spark, "hourly_click_trends")
-    log = S.read_click_stream(spark, S.single_file_glob(table_path(base, "click_messages")), files_per_trigger=1)
-    S.start_hourly_counts(log, f"{out}/counts", f"{out}/checkpoint", available_now=True).awaitTermination()
+    files, partitions = S.log_intake(read_table(spark, base, "click_messages"))
+    log = S.read_click_stream(spark, S.single_file_glob(table_path(base, "click_messages")), files_per_trigger=files)
+    counts = S.start_hourly_counts(
+        log, f"{out}/counts", f"{out}/checkpoint", available_now=True, log_partitions=partitions
+    )
+    counts.awaitTermination()
     return C.hourly_trends(spark.read.parquet(f"{out}/counts"), read_table(spark, base, "movies"))
 
 

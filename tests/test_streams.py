@@ -1,11 +1,13 @@
 """The click stream delivers every message once, however late it or a copy of it arrives."""
 
+from datetime import datetime
+
 import numpy as np
 import pandas as pd
 
 from autoscope.operators import clicks as C
 from autoscope.operators import recommend as M
-from autoscope.sources.tables import read_table
+from autoscope.sources.tables import CLICK_MESSAGES, read_table
 from autoscope.streaming import clicks as S
 
 
@@ -67,6 +69,29 @@ def test_intake_is_capped_by_partitions_or_files():
     assert S.intake_options("parquet") == {}
 
 
+def test_batches_take_as_many_files_as_the_intake_cap_allows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(S, "MAX_RATE_PER_PARTITION", 8)
+    # Made-up clicks: ten files, each with ten messages of one log partition and five of another.
+    for n in range(10):
+        rows = [("clicks", p, n * 10 + i, None, f"{i}_{n}", datetime(2026, 5, 1, n)) for p, m in ((0, 10), (1, 5)) for i in range(m)]
+        spark.createDataFrame(rows, CLICK_MESSAGES).coalesce(1).write.mode("append").parquet(f"{tmp_path}/log")
+    files, partitions = S.log_intake(spark.read.parquet(f"{tmp_path}/log"))
+    assert (files, partitions) == (4, 2)
+
+    sizes, tasks = [], []
+
+    def handle(fresh, batch_id):
+        sizes.append(fresh.count())
+        tasks.append(fresh.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    log = S.read_click_stream(spark, f"{tmp_path}/log", files_per_trigger=files)
+    S.start_handling_once(log, handle, f"{tmp_path}/mark", available_now=True, log_partitions=partitions).awaitTermination()
+    assert sizes == [60, 60, 30]
+    assert set(tasks) == {spark.conf.get("spark.sql.shuffle.partitions")}
+    # One task is enough for the offsets of two log partitions.
+    assert len([p for p in (tmp_path / "mark" / "state" / "0").iterdir() if p.name.isdigit()]) == 1
+
+
 class Held:
     """A value that a stateful operator keeps, without a stream around it."""
 
