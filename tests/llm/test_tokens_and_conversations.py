@@ -2,15 +2,17 @@
 
 import os
 import re
+import tracemalloc
 from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from autoscope.llm.alignment import SUMMARY, align_texts, link_counts, with_link_sums
+from autoscope.llm.alignment import SUMMARY, align_texts, link_counts, link_sums, with_link_sums
 from autoscope.llm.conversations import apply_edits, cheapest_edits, repair_conversations, repair_report
 from autoscope.llm.pieces import PieceEncoder, decode_ids, decode_texts, encode_texts, ids_sha256, piece_model, read_model
 
@@ -115,6 +117,18 @@ def test_alignment_of_an_empty_table_and_clashing_columns(spark):
     assert with_link_sums(empty, link_counts(empty)).count() == 0
 
 
+def test_links_of_a_large_batch_are_summed_in_little_memory():
+    ends = np.arange(0, 2_000_001, 200, dtype=np.int32)
+    left, right = (pa.ListArray.from_arrays(ends, np.arange(2_000_000, dtype=np.int32) % n) for n in (50, 100))
+    codes = np.unique((np.arange(100) % 50 << 32) | np.arange(100))
+    tracemalloc.start()
+    ones, places = link_sums(left, right, codes, [np.ones(100, np.int64), np.arange(100)])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert set(ones) == {200} and set(places) == {2 * sum(range(100))} and len(ones) == 10_000
+    assert peak < 8 << 20  # the links alone take 16 MB
+
+
 def every_repair(initials, faults):
     """The least cost and edits among all ways to repair a short conversation."""
     best = None
