@@ -167,7 +167,7 @@ def benchmark_matches(
     def search(index) -> DataFrame:
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part in slices(batch, "_text"):
+                for part in slices(batch, "_text", 1 << 20):
                     words = hash_words(text_bytes(part.column("_text")), PUNCTUATION)
                     rows = [
                         (i, item, *match)

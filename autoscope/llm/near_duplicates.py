@@ -71,7 +71,7 @@ def _signatures(shingle: int, bands: int):
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 1 << 20):
                 words = hash_words(text_bytes(part.column("text")))
                 rows: list[tuple] = []
                 for i in range(part.num_rows):
@@ -131,7 +131,7 @@ def linked_labels(sets: list[np.ndarray], similarity: Fraction) -> np.ndarray:
 
 
 def _shingle_sets(batch: pa.RecordBatch, shingle: int) -> Iterator[np.ndarray]:
-    for part in slices(batch, "text"):
+    for part in slices(batch, "text", 1 << 20):
         words = hash_words(text_bytes(part.column("text")))
         yield from (shingle_set(words.hashes[a:b], shingle) for a, b in zip(words.first, words.first[1:]))
 

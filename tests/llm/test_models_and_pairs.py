@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -32,6 +33,16 @@ def test_words_are_hashed_alike_wherever_they_stand():
     assert h[0] == h[2] == h[5] and h[1] == h[3] and len(set(h.tolist())) == 3
 
 
+def test_words_are_hashed_in_little_memory():
+    texts = text_bytes(pa.array(["many words " * 50, "and more"] * 1800))
+    tracemalloc.start()
+    words = hash_words(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(words.hashes) == 1800 * 102 and len(set(words.hashes.tolist())) == 4
+    assert peak < 16 << 20
+
+
 def test_language_on_held_out_documents(spark, docs):
     found = language.identify(docs, language.learn_languages(docs)).where("crc32(cast(doc_id as string)) % 5 = 0").collect()
     assert np.mean([r.lang == r.lang_pred for r in found]) > 0.97
