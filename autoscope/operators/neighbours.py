@@ -11,8 +11,9 @@ more than the angle between the vectors. A few likely partners are scored
 first, so each vector has a k-th score to beat, and blocks that can't reach it
 are never sent to its task. The others are scored with array arithmetic,
 likely ones first, and skipped as soon as the k-th score is out of reach.
-Components are added in their order, as a plain sum does, so equal vectors tie
-exactly.
+A matrix product first tells which pairs can be among the k best; only those
+are scored exactly. There components are added in their order, as a plain sum
+does, so equal vectors tie exactly.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ METRICS = ("dot", "sum_norm", "cosine")
 BLOCK, BLOCK_NUMBERS = 2048, 1 << 18
 # Neighbouring blocks that go to a task together, as powers of two: 16 of the left side, 64 of the right.
 LEFT_BITS, RIGHT_BITS = 4, 6
+# Vectors that are compared with a block at once, so that the table of results stays in the processor's cache.
+ROWS = 128
 # Vectors that are scored first.
 SEEDS = 2048
 
@@ -82,20 +85,37 @@ def _vectors(row: dict) -> np.ndarray:
     return np.asarray(row["vecs"]).reshape(len(row["ids"]), -1)
 
 
-def _scores(a: np.ndarray, b: np.ndarray, metric: str) -> np.ndarray:
-    """The scores of all rows of ``a`` with all of ``b``; -inf where undefined."""
+def _norms(vectors: np.ndarray) -> np.ndarray:
+    squares = np.zeros(len(vectors))
+    for i in range(vectors.shape[1]):
+        squares += vectors[:, i] * vectors[:, i]
+    return np.sqrt(squares)
+
+
+def _scaled(dots: np.ndarray, na: np.ndarray, nb: np.ndarray, metric: str) -> np.ndarray:
+    """Scores from dot products and the lengths of the vectors; -inf where undefined."""
+    if metric == "dot":
+        return dots
+    scale = na + nb if metric == "sum_norm" else na * nb
+    return np.divide(dots, scale, out=np.full_like(dots, -np.inf), where=scale != 0)
+
+
+def _rough_scores(a: np.ndarray, b: np.ndarray, metric: str) -> tuple[np.ndarray, np.ndarray]:
+    """The scores of all rows of ``a`` with all of ``b`` but for rounding, and the most that rounding changes in each row."""
     if a.shape[1] != b.shape[1]:
         raise ValueError("all vectors must have the same length")
-    scores, na, nb = np.zeros((len(a), len(b))), np.zeros(len(a)), np.zeros(len(b))
+    na, nb = _norms(a), _norms(b)
+    # No score is larger than this.
+    most = {"dot": na * nb.max(initial=0), "sum_norm": na, "cosine": np.ones(len(a))}[metric]
+    return _scaled(a @ b.T, na[:, None], nb, metric), most * 1e-9
+
+
+def _scores(a: np.ndarray, b: np.ndarray, metric: str) -> np.ndarray:
+    """The score of each row of ``a`` with the same row of ``b``."""
+    dots = np.zeros(len(a))
     for i in range(a.shape[1]):
-        scores += a[:, i, None] * b[:, i]
-        na += a[:, i] * a[:, i]
-        nb += b[:, i] * b[:, i]
-    if metric == "dot":
-        return scores
-    na, nb = np.sqrt(na)[:, None], np.sqrt(nb)
-    scale = na + nb if metric == "sum_norm" else na * nb
-    return np.divide(scores, scale, out=np.full_like(scores, -np.inf), where=scale != 0)
+        dots += a[:, i] * b[:, i]
+    return _scaled(dots, _norms(a), _norms(b), metric)
 
 
 def _bounds(places: np.ndarray, low: np.ndarray, high: np.ndarray, metric: str) -> np.ndarray:
@@ -145,10 +165,10 @@ def _with_needed(left: DataFrame, right: DataFrame, k: int, metric: str) -> Data
             for row in batch.to_pylist():
                 least, places = np.full(len(row["ids"]), -np.inf), np.array(row["places"])
                 if seeds:
-                    scores = _scores(_vectors(row), np.concatenate([v for _, v in seeds]), metric)
+                    scores, rounding = _rough_scores(_vectors(row), np.concatenate([v for _, v in seeds]), metric)
                     # Whether a vector may be its own partner or not, this is no more than its k-th score.
                     scores[np.array(row["ids"])[:, None] == ids] = -np.inf
-                    least = _kth(scores, k)
+                    least = _kth(scores, k) - rounding
                 reached = np.zeros(len(low), bool)
                 for start in range(0, len(low), 4096):
                     part = slice(start, start + 4096)
@@ -162,10 +182,40 @@ def _with_needed(left: DataFrame, right: DataFrame, k: int, metric: str) -> Data
     return materialize(planned, "planned_blocks")
 
 
-def _best(scores: np.ndarray, ids: np.ndarray, least: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, partner and score of each row's k best that reach ``least``, ties to the higher id."""
-    row, column = np.nonzero((scores >= np.maximum(_kth(scores, k), least)[:, None]) & (scores > -np.inf))
-    return _ranked(row, ids[column], scores[row, column], k)
+def _reaching(a: np.ndarray, b: np.ndarray, least: np.ndarray, metric: str) -> np.ndarray:
+    """Which rows of ``b`` can score ``least`` with each row of ``a``, rounding included.
+
+    The score is at least t if the dot product less t times the scale is not
+    negative, which is a matrix product of slightly longer vectors.
+    """
+    na, nb, one = _norms(a), _norms(b), np.ones(len(b))
+    most = {"dot": na * nb.max(initial=0), "sum_norm": na, "cosine": np.ones(len(a))}[metric]
+    t = np.maximum(least, -most) - most * 1e-9
+    scales = {"dot": ([-t], [one]), "sum_norm": ([-t * na, -t], [one, nb]), "cosine": ([-t * na], [nb])}[metric]
+    return np.column_stack((a, *scales[0])) @ np.column_stack((b, *scales[1])).T >= 0
+
+
+def _best(
+    own: np.ndarray, others: np.ndarray, ids: np.ndarray, partners: np.ndarray, least: np.ndarray, k: int, metric: str, include_self: bool
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, partner and score of all pairs that reach ``least`` and may be among a row's k best."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    for start in range(0, len(own), ROWS):
+        part = slice(start, start + ROWS)
+        vectors, floors = own[part], least[part].copy()
+        new = np.flatnonzero(np.isneginf(floors))
+        if len(new):
+            rough, rounding = _rough_scores(vectors[new], others, metric)
+            if not include_self:
+                rough[ids[part][new][:, None] == partners] = -np.inf
+            floors[new] = _kth(rough, k) - rounding
+        row, column = np.nonzero(_reaching(vectors, others, floors, metric))
+        score = _scores(vectors[row], others[column], metric)
+        good = (score >= floors[row]) & (score > -np.inf)
+        if not include_self:
+            good &= ids[part][row] != partners[column]
+        found.append((row[good] + start, partners[column[good]], score[good]))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _ranked(row: np.ndarray, partner: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -185,13 +235,12 @@ def _group_scorer(k: int, metric: str, include_self: bool):
             bounds = _bounds(places, ends[:, 0], ends[:, 1], metric)
             held = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
             for at in np.argsort(-bounds.mean(axis=0), kind="stable"):
-                if not (bounds[:, at] >= least).any():
-                    continue
                 partners, vectors = others[at][:2]
-                scores = _scores(own, vectors, metric)
-                if not include_self:
-                    scores[ids[:, None] == partners] = -np.inf
-                held = _ranked(*map(np.concatenate, zip(held, _best(scores, partners, least, k))), k)
+                open_rows = np.flatnonzero(bounds[:, at] >= least)
+                row, partner, score = _best(own[open_rows], vectors, ids[open_rows], partners, least[open_rows], k, metric, include_self)
+                if not len(row):
+                    continue
+                held = _ranked(*map(np.concatenate, zip(held, (open_rows[row], partner, score))), k)
                 # Rows with k partners have a new score to beat: that of the last one.
                 count = np.bincount(held[0], minlength=len(ids))
                 full = count == k

@@ -129,3 +129,26 @@ def test_many_blocks_equal_brute_force_and_few_are_searched(spark, metric):
     groups = blocks.select(F.shiftright("block", RIGHT_BITS)).distinct().count()
     searched = planned.agg(F.avg(F.size("needed"))).first()[0]
     assert groups >= 10 and searched < groups / 2, (groups, searched)
+
+
+@pytest.mark.parametrize("metric", ["dot", "sum_norm", "cosine"])
+def test_few_pairs_are_scored_exactly_and_none_of_the_best_is_missed(monkeypatch, metric):
+    from autoscope.operators import neighbours as N
+
+    rng = np.random.default_rng(8)
+    # Small whole numbers give many ties, and some vectors without a length.
+    own, others = (rng.integers(-2, 4, (n, 3)).astype(float) for n in (300, 500))
+    if metric == "cosine":
+        own, others = own[own.any(axis=1)], others[others.any(axis=1)]
+    ids, partners = np.arange(len(own)), np.arange(len(others))
+    every = N._scores(np.repeat(own, len(others), 0), np.tile(others, (len(own), 1)), metric).reshape(len(own), -1)
+    every[ids, ids] = -np.inf
+    fifth = np.sort(every, axis=1)[:, -5]
+    scored, exact = [], N._scores
+    monkeypatch.setattr(N, "_scores", lambda a, b, m: scored.append(len(a)) or exact(a, b, m))
+    for least in (np.full(len(own), -np.inf), fifth):
+        row, partner, score = N._ranked(*N._best(own, others, ids, partners, least, 5, metric, False), 5)
+        order = np.lexsort((np.broadcast_to(-partners, every.shape), -every))[:, :5]
+        assert (partner.reshape(-1, 5) == order).all()
+        assert (score == every[row, partner]).all()
+    assert sum(scored) < every.size / 2
