@@ -18,32 +18,25 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """``id, component`` for every vertex of ``edges``; a component is named by its lowest id.
 
     Alternates between hanging larger and smaller neighbours on the lowest
-    one, which needs a number of rounds near the logarithm of the longest
-    path. Each round is written to the shared folder, so lineage stays short
-    and a lost executor costs no earlier round.
+    one, until every vertex hangs on one that hangs on itself only. That needs
+    a number of rounds near the logarithm of the longest path. Each round is
+    written to the shared folder, so lineage stays short and a lost executor
+    costs no earlier round. ``edges`` are computed once.
     """
-    now = materialize(
+    first = now = materialize(
         edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(), "components"
     )
-    before = None
     while True:
-        both = now.where("u != v").unionByName(now.where("u != v").select(F.col("v").alias("u"), F.col("u").alias("v")))
+        links = now.where("u != v")
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         larger = _lowest(both).where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v"))
-        down = larger.where("u != v").distinct()
-        smaller = _lowest(down)
+        smaller = _lowest(larger.distinct())
+        # The lowest neighbour gets an edge to itself.
         star = smaller.select(F.col("v").alias("u"), F.col("low").alias("v")).unionByName(
             smaller.select("u", F.col("low").alias("v"))
         )
-        after = materialize(star.where("u != v").distinct(), "components")
-        state = after.agg(F.count("*"), F.sum(F.hash("u", "v").cast("long"))).first()
-        if state == before:
+        now = materialize(star.distinct(), "components")
+        if not now.groupBy("u").agg(F.min("v").alias("low"), F.max("v").alias("high")).where("low != high").limit(1).count():
             break
-        now, before = after, state
-    lone = edges.where(F.col(a) == F.col(b)).select(F.col(a).alias("id"), F.col(a).alias("component"))
-    return (
-        after.select(F.col("u").alias("id"), F.col("v").alias("component"))
-        .unionByName(after.select(F.col("v").alias("id"), F.col("v").alias("component")))
-        .unionByName(lone)
-        .groupBy("id")
-        .agg(F.min("component").alias("component"))
-    )
+    alone = first.where("u = v")
+    return now.unionByName(alone).groupBy(F.col("u").alias("id")).agg(F.min("v").alias("component"))

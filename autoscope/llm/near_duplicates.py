@@ -276,7 +276,8 @@ def near_duplicates(
     )
     lowest = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("class"))
     lowest = materialize(lowest, "classes")
-    classes = signed.join(lowest.select(F.col("class").alias("id")), "id").dropDuplicates(["id"])
+    # Read once for each of the joins that find the candidates.
+    classes = materialize(signed.join(lowest.select(F.col("class").alias("id")), "id").dropDuplicates(["id"]), "class_signatures")
     clusters = connected_components(_candidates(classes, similarity), "id", "centre")
     members = materialize(
         clusters.join(classes.select("id", "n_shingles"), "id"), "clusters"

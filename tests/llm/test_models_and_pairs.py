@@ -125,6 +125,19 @@ def test_components(spark):
     assert {r.id: r.component for r in got} == want
 
 
+def test_components_compute_their_edges_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    edges = spark.range(1, 50).selectExpr("id as a", "id div 2 as b").mapInArrow(count, "a long, b long")
+    assert {r.component for r in connected_components(edges, "a", "b").collect()} == {0}
+    assert read.value == 49
+
+
 def brute_copies(texts, size, percent):
     sets = {}
     for i, t in texts:
