@@ -11,7 +11,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from autoscope.llm import alignment
 from autoscope.llm.alignment import SUMMARY, align_texts, link_counts, link_sums, with_link_sums
 from autoscope.llm.conversations import apply_edits, cheapest_edits, repair_conversations, repair_report
 from autoscope.llm.pieces import PieceEncoder, decode_ids, decode_texts, encode_texts, ids_sha256, piece_model, read_model
@@ -117,6 +119,19 @@ def test_alignment_of_an_empty_table_and_clashing_columns(spark):
     assert with_link_sums(empty, link_counts(empty)).count() == 0
 
 
+def test_links_of_many_documents_reach_python_in_small_batches(spark, tmp_path, monkeypatch):
+    # Made-up texts whose links take 19 MB together.
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("some words "), 400).alias("text"))
+    docs.coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+
+    def sizes(summaries, counts):
+        return summaries.mapInArrow(lambda batches: (pa.record_batch([pa.array([b.nbytes])], ["size"]) for b in batches), "size long")
+
+    monkeypatch.setattr(alignment, "with_link_sums", sizes)
+    found = [row.size for row in alignment.document_alignments(spark, str(tmp_path)).collect()]
+    assert sum(found) > 16 << 20 and max(found) < 6 << 20
+
+
 def test_links_of_a_large_batch_are_summed_in_little_memory():
     ends = np.arange(0, 2_000_001, 200, dtype=np.int32)
     left, right = (pa.ListArray.from_arrays(ends, np.arange(2_000_000, dtype=np.int32) % n) for n in (50, 100))
